@@ -80,6 +80,18 @@ def with_term_occurrences(df: DataFrame, terms_col: Column, keep: list[str], out
     return with_ends.select(*keep, n.alias("n"), runs.alias(out))
 
 
+def present(df: DataFrame, column: str) -> DataFrame:
+    """Drop the null row ``explode_outer`` yields for an empty array.
+
+    Plain ``explode`` makes Spark infer a ``size(array) > 0`` filter below
+    the generator with the array expression inlined into it, so the array
+    (tokenization, run lengths) would be computed twice.  ``explode_outer``
+    followed by this filter computes it once.
+    """
+    return df.filter(F.col(column).isNotNull())
+
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has task slots.
 
@@ -96,7 +108,8 @@ def spread(df: DataFrame) -> DataFrame:
 def term_positions(df: DataFrame, id_col: str, text_col: str, stopwords: bool = True) -> DataFrame:
     """``(id, pos, term)``: terms (or raw tokens) of each row with 0-based positions."""
     toks = terms(F.col(text_col)) if stopwords else raw_tokens(F.col(text_col))
-    return df.select(F.col(id_col), F.posexplode(toks).alias("pos", "term"))
+    out = df.select(F.col(id_col), F.posexplode_outer(toks).alias("pos", "term"))
+    return present(out, "term")
 
 
 def row_lengths(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -107,13 +120,14 @@ def row_lengths(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def row_term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, term, occurrences)`` per row, computed without a shuffle."""
     runs = with_term_occurrences(df, terms(F.col(text_col)), [id_col])
-    return runs.select(id_col, F.explode("runs").alias("e")).select(id_col, "e.term", "e.occurrences")
+    out = present(runs.select(id_col, F.explode_outer("runs").alias("e")), "e")
+    return out.select(id_col, "e.term", "e.occurrences")
 
 
 def row_term_frequency(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, term, tf)`` per row: occurrences / number of terms of the row."""
     runs = with_term_occurrences(df, terms(F.col(text_col)), [id_col])
-    return runs.select(id_col, "n", F.explode("runs").alias("e")).select(
+    return present(runs.select(id_col, "n", F.explode_outer("runs").alias("e")), "e").select(
         id_col, F.col("e.term").alias("term"), (F.col("e.occurrences") / F.col("n")).alias("tf")
     )
 
@@ -127,7 +141,7 @@ def term_statistics(docs: DataFrame) -> DataFrame:
     """
     marker = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).cast("bigint").alias("occurrences")))
     runs = with_term_occurrences(docs, terms(F.col("text")), ["doc_id"])
-    per_row = runs.select("doc_id", "n", F.explode(F.concat("runs", marker)).alias("e"))
+    per_row = runs.select("doc_id", "n", F.explode_outer(F.concat("runs", marker)).alias("e"))
     return per_row.groupBy(F.col("e.term").alias("term"), "doc_id").agg(
         F.sum(F.when(F.col("e.term").isNotNull(), F.col("e.occurrences") / F.col("n"))).alias("tf"),
         F.count(F.lit(1)).alias("rows"),
