@@ -132,22 +132,58 @@ def row_term_frequency(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def term_statistics(docs: DataFrame) -> DataFrame:
-    """``(term, doc_id, tf, rows)`` over canonical documents.
+def term_statistics(docs: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """``(term, *group_cols, doc_id, tf, rows)`` over canonical documents.
 
     ``rows`` is the number of rows of the id containing the term.  One extra
     group per doc_id has ``term = null``: its ``rows`` is the number of
     document rows of that id (terms or not), from which ``N`` follows.
+    ``group_cols`` split the corpus into independent indexes (e.g. language).
     """
+    keys = [*group_cols, "doc_id"]
     marker = F.array(F.struct(F.lit(None).cast("string").alias("term"), F.lit(0).cast("bigint").alias("occurrences")))
-    runs = with_term_occurrences(docs, terms(F.col("text")), ["doc_id"])
-    per_row = runs.select("doc_id", "n", F.explode_outer(F.concat("runs", marker)).alias("e"))
-    return per_row.groupBy(F.col("e.term").alias("term"), "doc_id").agg(
+    runs = with_term_occurrences(docs, terms(F.col("text")), keys)
+    per_row = runs.select(*keys, "n", F.explode_outer(F.concat("runs", marker)).alias("e"))
+    return per_row.groupBy(F.col("e.term").alias("term"), *keys).agg(
         F.sum(F.when(F.col("e.term").isNotNull(), F.col("e.occurrences") / F.col("n"))).alias("tf"),
         F.count(F.lit(1)).alias("rows"),
     )
 
 
+def merge_statistics(*parts: DataFrame) -> DataFrame:
+    """Add up statistics of disjoint sets of document rows (same id may span parts)."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("term", "doc_id").agg(F.sum("tf").alias("tf"), F.sum("rows").alias("rows"))
+
+
+def build_grouped(docs: DataFrame, group_col: str, min_df: int = 1, max_df_ratio: float = 0.8) -> DataFrame:
+    """Postings of one independent index per value of ``group_col``, in one job.
+
+    Each group has its own N, document frequencies, band and idf.  The
+    per-group sizes form a table with one row per group; it is broadcast
+    only after its row count is checked.
+    """
+    stats = term_statistics(docs, (group_col,))
+    sizes = stats.filter(F.col("term").isNull()).groupBy(group_col).agg(F.sum("rows").alias("_n"))
+    n_groups = sizes.count()
+    sizes_side = F.broadcast(sizes) if n_groups <= BROADCAST_VOCABULARY_ROWS else sizes
+    df = stats.filter(F.col("term").isNotNull()).groupBy(group_col, "term").agg(F.count(F.lit(1)).alias("df"))
+    max_df = F.floor(F.col("_n").cast("double") * F.lit(float(max_df_ratio)))
+    n = F.col("_n").cast("double")
+    vocab = (
+        df.join(sizes_side, group_col)
+        .filter((F.col("df") >= min_df) & (F.col("df") <= max_df))
+        .select(group_col, "term", (F.log((n + 1.0) / (F.col("df").cast("double") + 1.0)) + 1.0).alias("idf"))
+    )
+    tf = stats.filter(F.col("term").isNotNull()).select(group_col, "term", "doc_id", "tf")
+    return tf.join(vocab, [group_col, "term"]).select(
+        group_col, "term", "doc_id", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"),
+        F.substring("term", 1, 1).alias("bucket"),
+    )
+
+
 def document_frequency(stats: DataFrame) -> DataFrame:
     """``(term, df)`` from :func:`term_statistics`."""
     return stats.filter(F.col("term").isNotNull()).groupBy("term").agg(F.count(F.lit(1)).alias("df"))

@@ -49,6 +49,8 @@ def write_index(
     before tokenizing, for inputs that arrive in few large files.
     ``mode='error'`` refuses to write over an existing index.
     """
+    if mode == "error" and store.read_stats(spark, root) is not None:
+        raise FileExistsError(f"an index exists at {root}; pass mode='overwrite' to replace it")
     docs = docs.repartition(int(partitions)) if partitions else ix.spread(docs)
     good, rejected = split_indexable(docs)
     used_partitions = partitions or good.rdd.getNumPartitions()
