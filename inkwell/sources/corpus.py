@@ -151,3 +151,30 @@ def read_mixed_json_corpus(
     lines = read_json_corpus(spark, path, multiline=False, schema=schema, glob=lines_glob)
     arrays = read_json_corpus(spark, path, multiline=True, schema=schema, glob=arrays_glob)
     return lines.unionByName(arrays, allowMissingColumns=True)
+
+
+def load_json_documents(
+    spark: SparkSession,
+    lines_paths: list[str] = (),
+    array_paths: list[str] = (),
+    schema: T.StructType | str | None = None,
+    id_col: str | None = None,
+    title_col: str | None = None,
+    text_col: str | None = None,
+) -> DataFrame:
+    """Canonical documents from JSON deliveries in two layouts.
+
+    ``lines_paths`` are folder trees of JSON Lines files (one object per
+    line); ``array_paths`` hold files that are each one JSON array spread
+    over many lines.  Both are read recursively; a field left out of an
+    object is null.  Without ``schema`` each layout's schema is inferred
+    and the two are aligned by name.
+    """
+    parts = [read_json_corpus(spark, p, multiline=False, schema=schema) for p in lines_paths]
+    parts += [read_json_corpus(spark, p, multiline=True, schema=schema) for p in array_paths]
+    if not parts:
+        raise ValueError("no JSON input given")
+    raw = parts[0]
+    for p in parts[1:]:
+        raw = raw.unionByName(p, allowMissingColumns=True)
+    return canonical_documents(raw, id_col, title_col, text_col)
