@@ -174,9 +174,6 @@ FROM j ORDER BY score DESC, doc_id, title NULLS FIRST LIMIT {int(top)}
 SEARCH_INDEX_SQL = search_sql("velorin tamask", 10)
 SEARCH_SINGLE_TERM_SQL = search_sql("velorin", 10)
 SEARCH_DUPLICATE_IDS_SQL = search_sql("velorin tamask", 50)
-SEARCH_MISSING_TITLE_SQL = search_sql(
-    "velorin tamask", 10, "right(CAST(id AS VARCHAR), 1) IN ('0', '2', '4', '6', '8')"
-)
 SEARCH_NO_MATCH_SQL = search_sql("zqxv zzqq", 10)
 
 SEARCH_STOPWORDS_ONLY_SQL = """
@@ -184,3 +181,29 @@ SELECT CAST(NULL AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS doc_id, CAST(NULL
        CAST(NULL AS VARCHAR[]) AS matched_terms, CAST(NULL AS VARCHAR) AS title
 WHERE FALSE
 """
+
+
+def search_batch_sql(default_k: int = 10) -> str:
+    """Top-k rows of every logged request over the article index (min_df 1, ratio 0.8)."""
+    return f"""
+WITH p AS ({postings_sql()}),
+m AS (SELECT CAST(id AS VARCHAR) AS doc_id, title FROM articles WHERE id IS NOT NULL AND text IS NOT NULL),
+r AS (
+  SELECT request_id, query_text AS q, coalesce(top_k, {int(default_k)}) AS k FROM search_requests
+  WHERE query_text IS NOT NULL AND coalesce(top_k, {int(default_k)}) > 0
+),
+qt AS (SELECT DISTINCT q, term FROM (SELECT q, unnest({terms_sql('q')}) AS term FROM (SELECT DISTINCT q FROM r))),
+s AS (
+  SELECT q, doc_id, sum(tfidf) AS score, list_sort(list(DISTINCT term)) AS matched_terms
+  FROM qt JOIN p USING (term) GROUP BY q, doc_id
+),
+j AS (SELECT s.q, s.doc_id, s.score, s.matched_terms, m.title FROM s LEFT JOIN m USING (doc_id)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY q ORDER BY score DESC, doc_id, title NULLS FIRST) AS rank FROM j
+)
+SELECT r.request_id, CAST(ranked.rank AS INTEGER) AS rank, doc_id, score, matched_terms, title
+FROM r JOIN ranked USING (q) WHERE ranked.rank <= r.k
+"""
+
+
+SEARCH_BATCH_SQL = search_batch_sql()

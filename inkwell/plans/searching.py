@@ -53,14 +53,6 @@ def search_ranked_text(spark: SparkSession, tables_dir: str, query: str = DEFAUL
     return ranked.select("rank", "doc_id", "score", F.array_join("matched_terms", ", ").alias("terms"), "title")
 
 
-def search_missing_title(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, top: int = 10) -> DataFrame:
-    """Search against metadata that lacks some documents (only ids ending in an even digit kept)."""
-    root = build_article_index(spark, tables_dir)
-    idx = store.open_index(spark, root)
-    partial = idx.metadata.filter(F.substring("doc_id", -1, 1).isin("0", "2", "4", "6", "8"))
-    return sr.search(spark, idx.postings, partial, query, top)
-
-
 def search_pages(spark: SparkSession, tables_dir: str, query: str = DEFAULT_QUERY, top: int = 10) -> DataFrame:
     root = new_location(spark, "pages-index")
     write_index(spark, page_documents(spark, tables_dir), root, 2, 0.8)
