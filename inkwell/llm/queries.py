@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm import packing, quality, token_files, tokens, topk
+from inkwell.llm import credentials, packing, quality, sharding, token_files, tokens, topk
 from inkwell.plans.tables import read_table
 from inkwell.sources import storage
 
@@ -35,6 +35,41 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topk.top_inner_products(vectors.filter("id % 20 = 0"), vectors, 20)
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: counts and a checksum of the strong spans, and all spans."""
+    found = credentials.credential_spans(read_table(spark, tables_dir, "documents"))
+    written = lambda spans: F.array_join(
+        F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ","
+    )
+    strong = F.filter("spans", lambda x: x["kind"].isin(*credentials.STRONG))
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in credentials.STRONG),
+        F.sha2(written(strong).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents into 40 shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    return sharding.shard_documents(documents, 40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from four fifths of the labelled ones."""
     documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
