@@ -40,6 +40,8 @@ WORDS, LOWEST, BITS, FANOUT = 5, 24, 1024, 8
 PERCENT = 75
 #: Nodes of one hash that a single tree holds, and rows that one task gets.
 TREE_ROWS, BLOCK_ROWS = 2_048, 20_000
+#: Rows before a row, in order of size, among which its likeliest partner is sought.
+NEIGHBOURS = 32
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -50,8 +52,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of all texts in a row, and where each text starts."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    # A new array, since ascii_lower misreads the offsets of a slice.
+    texts = pc.if_else(pc.is_valid(texts), texts.cast(pa.large_string()), "")
+    spaced = pc.replace_substring_regex(pc.ascii_lower(texts), r"[\t-\r]", " ")
+    words = pc.split_pattern(spaced, " ")
     flat, row = words.flatten(), pc.list_parent_indices(words)
     real = pc.not_equal(flat, "")
     coded = pc.dictionary_encode(flat.filter(real))
@@ -151,6 +155,20 @@ class SignatureTree:
             keep[at : at + 100_000] = ((100 + PERCENT) * overlap >= needed) & ~same
         return keep
 
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf beside the one that looks most like it among those just before it."""
+        bits, *_, tree = self.levels[0]
+        best, like = np.full(len(tree), -1), np.zeros(len(tree))
+        for back in range(1, min(NEIGHBOURS, len(tree) - 1) + 1):
+            common = np.bitwise_count(bits[back:] & bits[:-back]).sum(1)
+            either = np.bitwise_count(bits[back:] | bits[:-back]).sum(1)
+            share = np.where(tree[back:] == tree[:-back], common / either, 0)
+            better = np.flatnonzero(share > like[back:]) + back
+            like[better], best[better] = share[better - back], better - back
+        a = np.flatnonzero(best >= 0)
+        a = a[self._possible(0, a, best[a])]
+        return a, best[a]
+
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows of the leaves that may be similar, in pairs of one tree."""
         top = len(self.levels) - 1
@@ -178,7 +196,7 @@ class SignatureTree:
 def _candidates(shared: DataFrame, neighbours: bool) -> DataFrame:
     """Pairs of nodes (a < b) from different groups that may be similar.
 
-    With ``neighbours``, only pairs that stand next to each other in order of size.
+    With ``neighbours``, only the likeliest partner of each row in order of size.
     """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
@@ -186,12 +204,7 @@ def _candidates(shared: DataFrame, neighbours: bool) -> DataFrame:
         bitmap = np.frombuffer(b"".join(rows["bitmap"]), np.uint64).reshape(len(rows), -1)
         tree, size, group, node = (rows[c].to_numpy() for c in ("tree", "n_shingles", "grouped", "node"))
         forest = SignatureTree(tree, size, bitmap, group)
-        if neighbours:
-            a = np.flatnonzero(tree[1:] == tree[:-1])
-            a = a[forest._possible(0, a, a + 1)]
-            found = [(a, a + 1)]
-        else:
-            found = forest.pairs()
+        found = [forest.neighbours()] if neighbours else forest.pairs()
         parts = [np.column_stack([node[a], node[b]]) for a, b in found]
         both = np.sort(np.concatenate([np.zeros((0, 2), np.int64), *parts]), axis=1)
         return pd.DataFrame(both, columns=["a", "b"]).drop_duplicates()

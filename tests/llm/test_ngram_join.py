@@ -29,7 +29,7 @@ def test_components_match_all_pairs(spark, monkeypatch):
     draw = random.Random(5)
     word = lambda: draw.choice("ABCdefgh") + str(draw.randrange(300))
     passage = [word() for _ in range(60)]
-    docs = [(900, None), (901, ""), (902, " \t "), (903, "one two"), (904, "One  TWO"), (905, "É two"), (906, "é two")]
+    docs = [(900, None), (901, ""), (902, " \t "), (903, "one two"), (904, "One  TWO"), (905, "É two"), (906, "é two"), (907, "à la\u0085 là\u00a0b"), (908, "à la\u0085\nlà\u00a0b")]
     for n in range(60):
         base = [word() for _ in range(draw.choice([6, 20, 150]))]
         docs.append((n, " ".join(base + passage * (n % 3 == 0))))
