@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm import credentials, packing, quality, sharding, token_files, tokens, topk
+from inkwell.llm import (
+    credentials,
+    decontaminate,
+    licenses,
+    ngram_join,
+    packing,
+    quality,
+    sharding,
+    suffix_dedup,
+    token_files,
+    tokens,
+    topk,
+)
 from inkwell.plans.tables import read_table
 from inkwell.sources import storage
 
@@ -25,6 +37,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokens.default_tokenizer())
 
 
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word shingles."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 best inner products of every twentieth embedding, over components in 64ths."""
     finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))"
@@ -51,6 +68,11 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal all documents into 40 shards of nearly equal bytes."""
     text = F.coalesce("text", F.lit(""))
@@ -70,6 +92,20 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 200 bytes and more that occur again, and sum up what is left."""
+    left = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    documents, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontaminate.leaked_items(documents, items)
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from four fifths of the labelled ones."""
     documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
