@@ -34,7 +34,7 @@ from inkwell.llm import batches
 #: Bytes of the grams that are hashed, and strings in a run at most.
 GRAM, RUN = 50, 512
 #: Runs of one hash in a shard, and runs of all hashes in a shard.
-HOT_RUNS, SHARD_RUNS = 8_192, 16_384
+HOT_RUNS, SHARD_RUNS = 4_096, 4_096
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 ROW = ["doc_key", "text_key"]
@@ -94,7 +94,7 @@ def runs(docs: DataFrame, length: int) -> DataFrame:
     window = length - GRAM + 1
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.pieces(rows, "text", 4_000_000):
+        for batch in batches.pieces(rows, "text", 2_000_000):
             data, starts = _flat(batch.column("text"))
             if len(data) < length:
                 continue
@@ -143,7 +143,7 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     key = np.zeros(len(data), np.uint64)
     for k in range(8):
         key = (key << np.uint64(8)) | padded[k : k + len(data)]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     known, rank = 8, np.zeros(len(data), np.int64)
 
     def ranked(places: np.ndarray, at: np.ndarray, new: np.ndarray) -> None:
@@ -162,7 +162,7 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
         places = order[at]
         behind = places + known
         second = np.where(behind < len(data), rank[np.minimum(behind, len(data) - 1)], -1)
-        sort = np.lexsort((second, rank[places]))
+        sort = np.argsort(rank[places] * (len(data) + 1) + second + 1)
         places, first, second = places[sort], rank[places][sort], second[sort]
         order[at] = places
         ranked(places, at, np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
@@ -186,31 +186,39 @@ def repeated_starts(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndar
 
 
 def _shard(length: int):
-    """The function that searches one shard: strings that repeat, and fingerprints of those to merge."""
+    """The function that searches one shard.
+
+    It returns the stretches of starting places whose strings repeat in runs that
+    are still open.  Runs of spread hashes give every string by itself, with a
+    fingerprint (``mark``) for the merge and the number of its copies here.
+    """
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["hash", "whole"], ignore_index=True)
         data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
         sizes = rows["bytes"].str.len().to_numpy(np.int64)
         strings = sizes - length + 1
-        begins = np.cumsum(sizes) - sizes
         row = np.repeat(np.arange(len(rows)), strings)
         inner = np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
+        at = (np.cumsum(sizes) - sizes)[row] + inner
         valid = np.zeros(len(data), bool)
-        at = begins[row] + inner
         valid[at] = True
         repeats = repeated_starts(data, valid, length)[at]
-        merge = rows["spread"].to_numpy()[row] & True
-        keep = repeats | merge
-        mark = RollingHash(data)(at[keep], at[keep] + length).view(np.int64)
-        return pd.DataFrame(
-            {
-                "hash": rows["hash"].to_numpy()[row[keep]],
-                "whole": rows["whole"].to_numpy()[row[keep]],
-                "inner": inner[keep],
-                "mark": mark,
-                "repeats": repeats[keep],
-            }
+        spread, single = (rows[name].to_numpy(bool)[row] for name in ("spread", "single"))
+        settled = repeats & single & ~spread
+        opens = settled & ~(np.r_[False, settled[:-1]] & (inner > 0))
+        closes = settled & ~(np.r_[settled[1:], False] & (np.r_[inner[1:], 0] > 0))
+        first, last = np.flatnonzero(opens | spread), np.flatnonzero(closes | spread)
+        found = rows.iloc[row[first]][[*ROW, "hash", "start", "spread", "single"]]
+        mark = np.zeros(len(first), np.int64)
+        if spread.any():
+            to_merge = spread[first]
+            places = at[first[to_merge]]
+            mark[to_merge] = RollingHash(data)(places, places + length).view(np.int64)
+        return found.assign(
+            start=found["start"].to_numpy() + inner[first],
+            strings=last - first + 1,
+            mark=mark,
+            copies=1 + repeats[first],
         )
 
     return search
@@ -238,38 +246,39 @@ def repeated_intervals(docs: DataFrame, length: int) -> DataFrame:
         F.count("*").alias("kinds"), F.min("copies").alias("fewest"), F.max("folded").alias("folded")
     )
     hashes = hashes.filter("fewest = 1 and (kinds > 1 or folded)").select("hash", "kinds")
-    open_runs = kinds.join(hashes, "hash").select("hash", "whole", "copies", "kinds", "at.*")
-    wanted = open_runs.groupBy(*ROW).agg(
-        F.collect_list(F.struct("hash", "whole", "kinds", "start", "strings")).alias("wanted")
+    wanted = (
+        kinds.join(hashes, "hash")
+        .select("hash", "whole", (F.col("copies") == 1).alias("single"), "kinds", "at.*")
+        .groupBy(*ROW)
+        .agg(F.collect_list(F.struct("hash", "whole", "single", "kinds", "start", "strings")).alias("wanted"))
     )
     stretch = F.expr(f"substring(cast(text as binary), cast(w.start as int) + 1, w.strings + {length - 1})")
     fetched = batches.saved(
         docs.join(wanted, ROW)
         .dropDuplicates(ROW)
         .withColumn("w", F.explode_outer("wanted"))
-        .select("w.hash", "w.whole", "w.kinds", stretch.alias("bytes")),
+        .select(*ROW, "w.hash", "w.whole", "w.single", "w.kinds", "w.start", stretch.alias("bytes")),
         "stretches",
     )
     shards = max(1, fetched.count() // SHARD_RUNS)
-    part = F.when(F.col("kinds") > HOT_RUNS, F.pmod("whole", F.ceil(F.col("kinds") / HOT_RUNS))).otherwise(F.lit(0))
-    strings = batches.saved(
-        fetched.withColumn("spread", F.col("kinds") > HOT_RUNS)
-        .withColumn("shard", F.pmod(F.xxhash64("hash", part.cast("long")), F.lit(shards)))
+    parts = F.ceil(F.col("kinds") / HOT_RUNS)
+    found = batches.saved(
+        fetched.withColumn("spread", parts > 1)
+        .withColumn("shard", F.pmod(F.xxhash64("hash", F.pmod("whole", parts)), F.lit(shards)))
+        .drop("whole", "kinds")
         .groupBy("shard")
-        .applyInPandas(_shard(length), "hash long, whole long, inner long, mark long, repeats boolean"),
+        .applyInPandas(
+            _shard(length),
+            "doc_key long, text_key long, hash long, start long, spread boolean, single boolean,"
+            " strings long, mark long, copies long",
+        ),
         "repeated-strings",
     )
-    across = strings.filter("not repeats").groupBy("hash", "mark").agg(F.count("*").alias("n"))
-    here = strings.filter("repeats").select("hash", "mark").distinct().withColumn("n", F.lit(2).cast("long"))
-    marks = across.unionByName(here).groupBy("hash", "mark").agg(F.sum("n").alias("n")).filter("n > 1")
-    single = open_runs.filter("copies = 1").select("hash", "whole", *ROW, "start")
-    partly = (
-        strings.join(marks, ["hash", "mark"], "left_semi")
-        .join(single, ["hash", "whole"])
-        .select(*ROW, (F.col("start") + F.col("inner")).alias("start"))
-        .withColumn("stop", F.col("start") + length)
-    )
-    return equal.unionByName(partly)
+    spread = found.filter("spread")
+    marks = spread.groupBy("hash", "mark").agg(F.sum("copies").alias("n")).filter("n > 1")
+    merged = spread.filter("single").join(marks, ["hash", "mark"], "left_semi")
+    columns = [*ROW, "start", (F.col("start") + F.col("strings") + length - 1).alias("stop")]
+    return equal.unionByName(found.filter("not spread").select(columns)).unionByName(merged.select(columns))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
