@@ -97,10 +97,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A corpus in one large file is read by one task; tokenizing is the costly
     step, so such input is redistributed round-robin first.  Inputs that
-    already have enough splits are returned unchanged (no shuffle).
+    already have enough splits are returned unchanged (no shuffle), and so are
+    results of a shuffle, whose partitions can only be counted by running it.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    shuffled = "Exchange" in df._jdf.queryExecution().executedPlan().toString()
+    if not shuffled and df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
@@ -289,6 +291,3 @@ def build_index(docs: DataFrame, min_df: int = 1, max_df_ratio: float = 0.8,
         stats.unpersist()
         raise
 
-
-def empty_postings(spark) -> DataFrame:
-    return spark.createDataFrame([], POSTINGS_SCHEMA)

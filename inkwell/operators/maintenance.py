@@ -23,10 +23,8 @@ def _write_generation(spark: SparkSession, root: str, meta: dict, stats: DataFra
                       applied: list[str]) -> None:
     stats = stats.checkpoint(eager=True)
     build = ix.build_from_statistics(stats, meta["min_df"], meta["max_df_ratio"], require_documents=False)
-    gen = int(meta.get("generation") or 0) + 1
     store.write_tables(spark, build, metadata, root, "overwrite", meta.get("partitions"),
-                       meta.get("description") or "", generation=gen, applied_batches=applied,
-                       keep_statistics=True)
+                       meta.get("description") or "", applied_batches=applied, keep_statistics=True)
 
 
 def add_documents(spark: SparkSession, root: str, new_docs: DataFrame, batch_id: str) -> bool:
@@ -74,4 +72,4 @@ def create_index(spark: SparkSession, root: str, docs: DataFrame, batch_id: str,
     stats = ix.term_statistics(ix.spread(good)).checkpoint(eager=True)
     build = ix.build_from_statistics(stats, min_df, max_df_ratio, require_documents=False)
     store.write_tables(spark, build, good.select("doc_id", "title"), root, "overwrite", None, description,
-                       generation=1, applied_batches=[batch_id], keep_statistics=True)
+                       applied_batches=[batch_id], keep_statistics=True)

@@ -14,6 +14,7 @@ def approx_distinct_terms(occurrences: DataFrame, group_col: str, rsd: float = 0
     ``occurrences`` has one row per (group, term) occurrence or pair.
     ``rsd`` is the relative standard deviation of the estimate.
     """
+    # Null terms stand for documents without terms; the estimate leaves them out, their groups stay.
     return occurrences.rollup(group_col).agg(F.approx_count_distinct("term", rsd).alias("distinct_terms"))
 
 
@@ -26,26 +27,11 @@ def approx_df_quantiles(df: DataFrame, probabilities: tuple[float, ...] = QUANTI
     )
 
 
-def pruned_document_frequency(pairs: DataFrame, total_docs: int, epsilon: float) -> DataFrame:
-    """Document frequency with small per-partition counts dropped (frequent-items pruning).
-
-    ``pairs`` holds distinct (term, doc_id) pairs.  Each partition counts its
-    pairs per term and keeps only counts of at least ``floor(epsilon * N / P)``
-    (P partitions), so the final aggregation receives a bounded number of
-    terms per partition; every estimate is low by at most ``epsilon * N``.
-    """
-    parts = max(1, pairs.rdd.getNumPartitions())
-    tau = int(epsilon * total_docs / parts)
-    local = pairs.groupBy(F.spark_partition_id().alias("_p"), "term").agg(F.count(F.lit(1)).alias("c"))
-    if tau > 1:
-        local = local.filter(F.col("c") >= tau)
-    return local.groupBy("term").agg(F.sum("c").alias("est_df"))
-
-
-def top_by_estimate(est: DataFrame, k: int = 100) -> DataFrame:
-    top = est.orderBy(F.desc("est_df"), F.asc("term")).limit(int(k))
+def top_terms(df: DataFrame, k: int = 100) -> DataFrame:
+    """The k terms of the highest document frequency, ties in order of term."""
+    top = df.orderBy(F.desc("df"), F.asc("term")).limit(int(k))
     # At most k rows reach this window.
     return top.select(
-        F.row_number().over(Window.orderBy(F.desc("est_df"), F.asc("term"))).cast("int").alias("rank"),
-        "term", F.col("est_df").cast("bigint"),
+        F.row_number().over(Window.orderBy(F.desc("df"), F.asc("term"))).cast("int").alias("rank"),
+        "term", F.col("df").cast("bigint").alias("est_df"),
     )

@@ -6,6 +6,8 @@ null time and are left out of the time statistics.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,20 @@ TIMING_SCHEMA = T.StructType(
 )
 
 
-def read_timing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read timing CSV files that have a header row, with fixed column types."""
-    return spark.read.option("header", True).schema(TIMING_SCHEMA).csv(path)
+def read_timing_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """Timing rows of CSV files with a header row, whatever the order of their columns.
+
+    Each path (a file or a folder) has one header.  Columns are found by name;
+    those that a file lacks are null.
+    """
+    parts = []
+    for path in paths:
+        raw = spark.read.options(header=True, multiLine=True, escape='"', nullValue="\u0000", emptyValue="").csv(path)
+        parts.append(raw.select(*(
+            (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in TIMING_SCHEMA.fields
+        )))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from inkwell.functions.text import terms
 from inkwell.operators import duplicates as dup
@@ -140,17 +139,14 @@ def save_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_location(spark, "save-mode-index")
 
     def postings_now() -> int:
-        try:
-            return store.read_postings(spark, root).count()
-        except AnalysisException:
-            return 0
+        return store.read_postings(spark, root).count() if store.read_stats(spark, root) else 0
 
     rows = []
     for attempt, overwrite, min_df in ((1, False, 1), (2, False, 1), (3, True, 2)):
         try:
             write_index(spark, docs, root, min_df=min_df, mode="overwrite" if overwrite else "error")
             ok = True
-        except (AnalysisException, FileExistsError):
+        except FileExistsError:
             ok = False
         rows.append((attempt, overwrite, ok, postings_now()))
     return spark.createDataFrame(rows, "attempt int, overwrite boolean, succeeded boolean, postings bigint")
@@ -215,15 +211,16 @@ def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated vocabulary size per dump file and overall (dump_file null)."""
     arts = read_table(spark, tables_dir, "articles").filter(F.col("id").isNotNull() & F.col("text").isNotNull())
     occ = arts.select("dump_file", F.explode_outer(F.array_distinct(terms(F.col("text")))).alias("term"))
-    return sketches.approx_distinct_terms(occ.filter(F.col("term").isNotNull()), "dump_file")
+    return sketches.approx_distinct_terms(occ, "dump_file")
 
 
-def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100, epsilon: float = 0.0005) -> DataFrame:
-    shared_dir(spark)
-    stats = _article_pairs(spark, tables_dir).checkpoint(eager=True)
-    n = ix.corpus_size(stats)
-    pairs = stats.filter(F.col("term").isNotNull()).select("term", "doc_id")
-    return sketches.top_by_estimate(sketches.pruned_document_frequency(pairs, n, epsilon), k)
+def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k terms in the most documents.
+
+    The counts are exact: they are summed per task before the shuffle, and
+    finding the distinct (term, document) pairs costs more than counting them.
+    """
+    return sketches.top_terms(ix.document_frequency(_article_pairs(spark, tables_dir)), k)
 
 
 def approx_df_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

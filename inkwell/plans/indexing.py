@@ -46,19 +46,18 @@ def write_index(
 
     Rows with a null id are set aside in ``<root>/rejected`` and not indexed.
     ``partitions`` (optional) spreads the corpus over that many partitions
-    before tokenizing, for inputs that arrive in few large files.
+    before tokenizing, for inputs that arrive in few large files, and is kept in the stats.
     ``mode='error'`` refuses to write over an existing index.
     """
     if mode == "error" and store.read_stats(spark, root) is not None:
         raise FileExistsError(f"an index exists at {root}; pass mode='overwrite' to replace it")
     docs = docs.repartition(int(partitions)) if partitions else ix.spread(docs)
     good, rejected = split_indexable(docs)
-    used_partitions = partitions or good.rdd.getNumPartitions()
     build = ix.build_index(good, min_df, max_df_ratio)
     try:
-        store.write_tables(spark, build, good, root, mode, used_partitions, description,
+        store.write_tables(spark, build, good, root, mode, partitions, description,
                            keep_statistics=keep_statistics, json_layout=json_layout)
-        rejected.write.mode("overwrite").parquet(f"{root}/rejected")
+        rejected.write.mode("append").parquet(f"{root}/rejected")
     finally:
         build.release()
     return build

@@ -36,9 +36,7 @@ def search_no_match(spark: SparkSession, tables_dir: str, query: str = "zqxv zzq
 
 
 def search_stopwords_only(spark: SparkSession, tables_dir: str, query: str = "The and OF it") -> DataFrame:
-    """A stopword-only query: answered from the query alone, no index is read or built."""
-    if not sr.single_query_terms(spark, query):
-        return sr.empty_result(spark)
+    """A stopword-only query on the article index: it has no terms, so no postings are read."""
     return search_index(spark, tables_dir, query, 10)
 
 

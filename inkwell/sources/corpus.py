@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Candidate column names per role, in priority order.
-ID_CANDIDATES = ("id", "doc_id", "page_id", "article_id", "url")
-TITLE_CANDIDATES = ("title", "name", "article_title")
-TEXT_CANDIDATES = ("text", "content", "body", "article", "document")
+#: Column names that can take each role, the best first.
+ROLE_COLUMNS = {
+    "id": ["id", "doc_id", "page_id", "article_id", "url"],
+    "title": ["title", "name", "article_title"],
+    "text": ["text", "content", "body", "article", "document"],
+}
 
 DOCUMENT_SCHEMA = T.StructType(
     [
@@ -26,30 +28,13 @@ DOCUMENT_SCHEMA = T.StructType(
 )
 
 
-def pick_column(columns: list[str], preferred: str | None, candidates: tuple[str, ...]) -> str | None:
-    """Explicit name (must exist), else the first candidate present, else None."""
-    if preferred is not None:
-        if preferred not in columns:
-            raise ValueError(f"column {preferred!r} not found; available: {columns}")
-        return preferred
-    for name in candidates:
-        if name in columns:
-            return name
-    return None
-
-
-def resolve_roles(
-    columns: list[str],
-    id_col: str | None = None,
-    title_col: str | None = None,
-    text_col: str | None = None,
-) -> dict[str, str | None]:
-    """Map the roles ``id``, ``title`` and ``text`` to column names (or None)."""
-    return {
-        "id": pick_column(columns, id_col, ID_CANDIDATES),
-        "title": pick_column(columns, title_col, TITLE_CANDIDATES),
-        "text": pick_column(columns, text_col, TEXT_CANDIDATES),
-    }
+def resolve_roles(columns: list[str], **named: str | None) -> dict[str, str | None]:
+    """The column that takes each role: the one ``named`` for it, or the best one present."""
+    unknown = {column for column in named.values() if column} - set(columns)
+    if unknown:
+        raise ValueError(f"the corpus has no column {', '.join(sorted(unknown))}")
+    best = {role: [c for c in wanted if c in columns] for role, wanted in ROLE_COLUMNS.items()}
+    return {role: named.get(role) or (found[0] if found else None) for role, found in best.items()}
 
 
 def column_roles(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -88,9 +73,9 @@ def canonical_documents(
     column the title is ``doc-<doc_id>``.  Rows with null text are dropped
     unless ``keep_null_text`` is set.
     """
-    roles = resolve_roles(df.columns, id_col, title_col, text_col)
+    roles = resolve_roles(df.columns, id=id_col, title=title_col, text=text_col)
     if roles["text"] is None:
-        raise ValueError(f"no text column among {TEXT_CANDIDATES}; available: {df.columns}")
+        raise ValueError(f"none of the columns {df.columns} can take the text role")
     text = F.col(roles["text"]).cast("string")
     if roles["id"] is None:
         docs = df.select(_synthetic_id().alias("doc_id"), text.alias("text"), *(
@@ -135,24 +120,6 @@ def read_json_corpus(
     return reader.json(path)
 
 
-def read_mixed_json_corpus(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType | str | None = None,
-    lines_glob: str = "*.jsonl",
-    arrays_glob: str = "*.json",
-) -> DataFrame:
-    """Read a folder tree holding JSON Lines files and JSON array files.
-
-    The two layouts are told apart by file name (``*.jsonl`` lines,
-    ``*.json`` arrays) and read with the matching parser; missing fields are
-    null.
-    """
-    lines = read_json_corpus(spark, path, multiline=False, schema=schema, glob=lines_glob)
-    arrays = read_json_corpus(spark, path, multiline=True, schema=schema, glob=arrays_glob)
-    return lines.unionByName(arrays, allowMissingColumns=True)
-
-
 def load_json_documents(
     spark: SparkSession,
     lines_paths: list[str] = (),

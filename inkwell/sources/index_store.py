@@ -2,20 +2,23 @@
 
 An index is a folder::
 
-    <root>/postings     Parquet, partitioned by bucket (first letter of term),
-                        each file sorted by term so row groups prune on term
-    <root>/metadata     Parquet (doc_id, title), sorted by doc_id
-    <root>/vocabulary   Parquet (term, df, idf) of the kept terms
-    <root>/stats        JSON, one object: corpus size and build parameters
-
-Indexes rewritten in place by maintenance jobs keep each generation in
-``<root>/g<generation>/``; ``stats.generation`` names the current one.  All
-tables are read back with fixed schemas, so an all-null title column or an
-empty postings table keeps its columns.
+    <root>/<tables>/postings     Parquet, partitioned by bucket (first letter of term),
+                                 in ranges of term and document
+    <root>/<tables>/metadata     Parquet (doc_id, title) in ranges of doc_id
+    <root>/<tables>/vocabulary   Parquet (term, df, idf) of the kept terms
+    <root>/stats                 JSON, one object for each time the index was written
+
+Every build, overwrite and update writes its tables to a new folder.  The index
+changes only when the stats object that names the folder is added, as the last
+step: a job that stops before leaves the old index as it was.  The newest
+object counts.  Tables that lie in ``<root>`` itself, without stats, are read
+too.  All are read with fixed schemas, so an all-null title column or an empty
+postings table keeps its columns.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,7 @@ STATS_SCHEMA = T.StructType(
         T.StructField("max_df_ratio", T.DoubleType()),
         T.StructField("description", T.StringType()),
         T.StructField("generation", T.IntegerType()),
+        T.StructField("tables", T.StringType()),
         T.StructField("applied_batches", T.ArrayType(T.StringType())),
     ]
 )
@@ -68,71 +72,63 @@ class StoredIndex:
 
 
 def table_root(root: str, stats: dict | None) -> str:
-    gen = (stats or {}).get("generation") or 0
-    return root if gen == 0 else f"{root}/g{gen}"
-
-
-def stats_frame(spark: SparkSession, total_docs: int, partitions: int | None, min_df: int,
-                max_df_ratio: float, description: str, generation: int = 0,
-                applied_batches: list[str] | None = None) -> DataFrame:
-    return spark.createDataFrame(
-        [(int(total_docs), partitions, int(min_df), float(max_df_ratio), description, generation,
-          list(applied_batches or []))],
-        STATS_SCHEMA,
-    )
+    return f"{root}/{stats['tables']}" if stats else root
 
 
 def write_tables(spark: SparkSession, build: IndexBuild, metadata: DataFrame, root: str, mode: str,
-                 partitions: int | None, description: str, generation: int = 0,
-                 applied_batches: list[str] | None = None, keep_statistics: bool = False,
-                 json_layout: bool = False) -> None:
-    """Write one generation of an index.  ``mode`` is ``overwrite`` or ``error``.
+                 partitions: int | None, description: str, applied_batches: list[str] | None = None,
+                 keep_statistics: bool = False, json_layout: bool = False) -> None:
+    """Write an index as a whole.  ``mode`` is ``overwrite`` or ``error`` (refuse to replace one).
 
-    Metadata goes first: it is cheap, so ``error`` mode fails fast on an
-    existing index before the postings are computed.
+    Ranges of term and document keep the files of a bucket few, and split a
+    term with very many documents over several.
     """
-    base = root if generation == 0 else f"{root}/g{generation}"
+    current = read_stats(spark, root)
+    if mode == "error" and current is not None:
+        raise FileExistsError(f"an index exists at {root}; pass mode='overwrite' to replace it")
+    generation = (current["generation"] if current else 0) + 1
+    tables = f"g{generation}-{uuid.uuid4().hex[:8]}"
     fmt = "json" if json_layout else "parquet"
-    (metadata.select("doc_id", "title").sortWithinPartitions("doc_id")
-     .write.mode(mode).format(fmt).save(f"{base}/metadata"))
+    (metadata.select("doc_id", "title").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .write.format(fmt).save(f"{root}/{tables}/metadata"))
     if keep_statistics:
-        build.statistics.write.mode(mode).parquet(f"{base}/statistics")
-    (build.postings.sortWithinPartitions("bucket", "term", "doc_id")
-     .write.mode(mode).partitionBy("bucket").format(fmt).save(f"{base}/postings"))
-    build.vocabulary.write.mode(mode).parquet(f"{base}/vocabulary")
-    stats = stats_frame(spark, build.total_docs, partitions, build.min_df, build.max_df_ratio,
-                        description, generation, applied_batches)
-    stats.coalesce(1).write.mode("overwrite" if generation else mode).json(f"{root}/stats")
+        build.statistics.write.parquet(f"{root}/{tables}/statistics")
+    (build.postings.repartitionByRange("bucket", "term", "doc_id").sortWithinPartitions("bucket", "term", "doc_id")
+     .write.partitionBy("bucket").format(fmt).save(f"{root}/{tables}/postings"))
+    build.vocabulary.write.parquet(f"{root}/{tables}/vocabulary")
+    row = (int(build.total_docs), partitions, int(build.min_df), float(build.max_df_ratio), description,
+           generation, tables, list(applied_batches or []))
+    spark.createDataFrame([row], STATS_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/stats")
 
 
 def read_stats(spark: SparkSession, root: str) -> dict | None:
-    """The stats row as a dict, or None when the index has no stats."""
+    """The newest stats object as a dict, or None when the index has no stats."""
     try:
-        row = spark.read.schema(STATS_SCHEMA).json(f"{root}/stats").first()
+        row = spark.read.schema(STATS_SCHEMA).json(f"{root}/stats").orderBy(F.desc("generation")).first()
     except AnalysisException:
         return None
     return row.asDict() if row is not None else None
 
 
 def read_postings(spark: SparkSession, root: str, stats: dict | None = None, json_layout: bool = False) -> DataFrame:
-    base = table_root(root, stats)
+    base = table_root(root, stats or read_stats(spark, root))
     reader = spark.read.schema(POSTINGS_SCHEMA)
     df = reader.json(f"{base}/postings") if json_layout else reader.parquet(f"{base}/postings")
     return df.select(*[f.name for f in POSTINGS_SCHEMA.fields])
 
 
 def read_metadata(spark: SparkSession, root: str, stats: dict | None = None, json_layout: bool = False) -> DataFrame:
-    base = table_root(root, stats)
+    base = table_root(root, stats or read_stats(spark, root))
     reader = spark.read.schema(METADATA_SCHEMA)
     return reader.json(f"{base}/metadata") if json_layout else reader.parquet(f"{base}/metadata")
 
 
 def read_vocabulary(spark: SparkSession, root: str, stats: dict | None = None) -> DataFrame:
-    return spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{table_root(root, stats)}/vocabulary")
+    return spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{table_root(root, stats or read_stats(spark, root))}/vocabulary")
 
 
 def read_statistics(spark: SparkSession, root: str, stats: dict | None = None) -> DataFrame:
-    return spark.read.schema(STATISTICS_SCHEMA).parquet(f"{table_root(root, stats)}/statistics")
+    return spark.read.schema(STATISTICS_SCHEMA).parquet(f"{table_root(root, stats or read_stats(spark, root))}/statistics")
 
 
 def open_index(spark: SparkSession, root: str, json_layout: bool = False) -> StoredIndex:
@@ -156,7 +152,7 @@ def index_size(spark: SparkSession, root: str) -> DataFrame:
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.parquet")
-        .load(f"{root}/postings")
+        .load(f"{table_root(root, read_stats(spark, root))}/postings")
         .select("path", "length")
     )
     bucket = F.regexp_extract(F.col("path"), r"/bucket=([^/]+)/", 1)
