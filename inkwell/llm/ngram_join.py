@@ -12,8 +12,8 @@ OR-combined bitmaps and the range of sizes below them.  A traversal of pairs
 of tree nodes drops a pair as soon as the largest overlap that bitmaps and
 sizes allow is too small.  What remains is compared exactly.  Links are first
 sought between neighbours in order of size, so that large groups of near
-copies are joined without forming all their pairs.  A second traversal then
-looks at pairs from different groups only.
+copies are joined without forming all their pairs.  That is done twice, and the
+traversal then looks at pairs from different groups only.
 
 A text with fewer words than a shingle counts as one shingle.  Null, empty and
 blank texts have empty sets and are linked with nothing.  Rows that repeat a
@@ -42,6 +42,12 @@ PERCENT = 75
 TREE_ROWS, BLOCK_ROWS = 2_048, 20_000
 #: Rows before a row, in order of size, among which its likeliest partner is sought.
 NEIGHBOURS = 32
+#: Pairs of tree nodes that are looked at together; bounds the memory of a traversal.
+PAIRS_AT_ONCE = 8_192
+#: Pairs of ids up to which the list of texts to read again is sent to every task (16 bytes each).
+BROADCAST_ROWS = 1_000_000
+#: Hashes in all sets to compare up to which the sets are sent to every task (8 bytes each).
+BROADCAST_HASHES = 12_000_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -145,24 +151,19 @@ class SignatureTree:
     def _possible(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Which pairs of tree nodes may hold a similar pair from two groups."""
         bits, least, beyond, low, high, _ = self.levels[level]
-        keep = np.zeros(len(a), bool)
-        for at in range(0, len(a), 100_000):
-            x, y = a[at : at + 100_000], b[at : at + 100_000]
-            common = np.bitwise_count(bits[x] & bits[y]).sum(1).astype(np.int64)
-            overlap = common + np.minimum(beyond[x], beyond[y])
-            needed = PERCENT * (least[x] + least[y])
-            same = (low[x] == high[x]) & (low[y] == high[y]) & (low[x] == low[y])
-            keep[at : at + 100_000] = ((100 + PERCENT) * overlap >= needed) & ~same
-        return keep
+        overlap = np.bitwise_count(bits[a] & bits[b]).sum(1).astype(np.int64) + np.minimum(beyond[a], beyond[b])
+        same = (low[a] == high[a]) & (low[b] == high[b]) & (low[a] == low[b])
+        return ((100 + PERCENT) * overlap >= PERCENT * (least[a] + least[b])) & ~same
 
     def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf beside the one that looks most like it among those just before it."""
-        bits, *_, tree = self.levels[0]
+        """Each leaf beside the likeliest partner from another group among those just before it."""
+        bits, _, _, group, _, tree = self.levels[0]
         best, like = np.full(len(tree), -1), np.zeros(len(tree))
         for back in range(1, min(NEIGHBOURS, len(tree) - 1) + 1):
             common = np.bitwise_count(bits[back:] & bits[:-back]).sum(1)
             either = np.bitwise_count(bits[back:] | bits[:-back]).sum(1)
-            share = np.where(tree[back:] == tree[:-back], common / either, 0)
+            apart = (tree[back:] == tree[:-back]) & (group[back:] != group[:-back])
+            share = np.where(apart, common / either, 0)
             better = np.flatnonzero(share > like[back:]) + back
             like[better], best[better] = share[better - back], better - back
         a = np.flatnonzero(best >= 0)
@@ -176,21 +177,22 @@ class SignatureTree:
         stack = [(top, roots, roots)]
         while stack:
             level, a, b = stack.pop()
+            if len(a) > PAIRS_AT_ONCE:
+                stack.append((level, a[PAIRS_AT_ONCE:], b[PAIRS_AT_ONCE:]))
+                a, b = a[:PAIRS_AT_ONCE], b[:PAIRS_AT_ONCE]
             keep = self._possible(level, a, b)
             a, b = a[keep], b[keep]
             if not level:
                 yield a[a != b], b[a != b]
                 continue
             starts, stops = self.children[level - 1]
-            for at in range(0, len(a), 20_000):
-                x, y = a[at : at + 20_000], b[at : at + 20_000]
-                wide, high = stops[x] - starts[x], stops[y] - starts[y]
-                each = wide * high
-                pair = np.repeat(np.arange(len(x)), each)
-                k = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
-                left, right = starts[x][pair] + k // high[pair], starts[y][pair] + k % high[pair]
-                once = (x[pair] != y[pair]) | (left <= right)
-                stack.append((level - 1, left[once], right[once]))
+            wide, high = stops[a] - starts[a], stops[b] - starts[b]
+            each = wide * high
+            pair = np.repeat(np.arange(len(a)), each)
+            k = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            left, right = starts[a][pair] + k // high[pair], starts[b][pair] + k % high[pair]
+            once = (a[pair] != b[pair]) | (left <= right)
+            stack.append((level - 1, left[once], right[once]))
 
 
 def _candidates(shared: DataFrame, neighbours: bool) -> DataFrame:
@@ -239,7 +241,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar; the sets come from the texts once more."""
     pairs = batches.saved(pairs, "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(wanted, "node").select("doc_id", F.col("node").alias("wanted"))
+    wanted = batches.saved(nodes.join(wanted, "node").select("doc_id", F.col("node").alias("wanted")), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
 
     def sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.pieces(rows, "text"):
@@ -249,6 +253,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("wanted", "text")
     held = batches.saved(texts.mapInArrow(sets, "node long, hashes array<long>"), "sets")
     left, right = (held.select(F.col("node").alias(x), F.col("hashes").alias(f"of_{x}")) for x in "ab")
+    # Many pairs of few sets: send the sets to the pairs rather than a set with every pair.
+    if (held.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= BROADCAST_HASHES:
+        right = F.broadcast(right)
     common = F.size(F.array_intersect("of_a", "of_b"))
     return (
         pairs.join(left, "a")
@@ -270,16 +277,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = batches.saved(full.join(first, ["node", "doc_id"]).dropDuplicates(["node"]), "nodes")
     trees = batches.saved(_trees(nodes), "trees")
 
-    alone = trees.withColumn("grouped", F.col("node"))
-    links = batches.saved(_similar(_candidates(alone, neighbours=True), nodes, docs), "links")
-    groups = components(links)
-    grouped = trees.join(groups, "node", "left").withColumn("grouped", F.coalesce("component", "node"))
-    more = _similar(_candidates(grouped.drop("component"), neighbours=False), nodes, docs)
+    grouped, links = trees.withColumn("grouped", F.col("node")), None
+    for neighbours in (True, True, False):
+        found = batches.saved(_similar(_candidates(grouped, neighbours), nodes, docs), "links")
+        links = found if links is None else links.unionByName(found)
+        if neighbours:
+            grouped = trees.join(components(links), "node", "left").withColumn(
+                "grouped", F.coalesce("component", "node")
+            ).drop("component")
     # Rows that repeat a doc_id are one document, so the documents are linked, not the sets.
     of = nodes.select("node", F.col("doc_id").alias("document"))
     linked = (
-        links.unionByName(more)
-        .join(of.toDF("a", "x"), "a")
+        links.join(of.toDF("a", "x"), "a")
         .join(of.toDF("b", "y"), "b")
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
     )

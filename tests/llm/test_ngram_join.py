@@ -8,7 +8,7 @@ from inkwell.llm import ngram_join
 def expected_components(docs):
     sets = {}
     for doc_id, text in docs:
-        words = "".join(c.lower() if c.isascii() else c for c in text or "").replace("\t", " ").split(" ")
+        words = "".join(c.lower() if c.isascii() else c for c in text or "").replace("\t", " ").replace("\n", " ").split(" ")
         words = [w for w in words if w]
         sets[doc_id] = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     label = {doc_id: doc_id for doc_id in sets}
