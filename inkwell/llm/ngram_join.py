@@ -44,7 +44,7 @@ TREE_ROWS, BLOCK_ROWS = 2_048, 20_000
 NEIGHBOURS = 32
 #: Pairs of tree nodes that are looked at together; bounds the memory of a traversal.
 PAIRS_AT_ONCE = 8_192
-#: Pairs of ids up to which the list of texts to read again is sent to every task (16 bytes each).
+#: Pairs of ids up to which a list of texts or groups is sent to every task (16 bytes each).
 BROADCAST_ROWS = 1_000_000
 #: Hashes in all sets to compare up to which the sets are sent to every task (8 bytes each).
 BROADCAST_HASHES = 12_000_000
@@ -282,7 +282,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found = batches.saved(_similar(_candidates(grouped, neighbours), nodes, docs), "links")
         links = found if links is None else links.unionByName(found)
         if neighbours:
-            grouped = trees.join(components(links), "node", "left").withColumn(
+            groups = components(links)
+            if groups.count() <= BROADCAST_ROWS:
+                groups = F.broadcast(groups)
+            grouped = trees.join(groups, "node", "left").withColumn(
                 "grouped", F.coalesce("component", "node")
             ).drop("component")
     # Rows that repeat a doc_id are one document, so the documents are linked, not the sets.
