@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.llm import batches
@@ -48,6 +48,8 @@ PAIRS_AT_ONCE = 8_192
 BROADCAST_ROWS = 1_000_000
 #: Hashes in all sets to compare up to which the sets are sent to every task (8 bytes each).
 BROADCAST_HASHES = 12_000_000
+#: 64-bit words of the larger bitmap that pairs are compared by before their whole sets.
+WIDE = 256
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -122,6 +124,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
+def _wide_bitmaps(value: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A bitmap of ``WIDE`` words for each set."""
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    words = np.zeros((len(starts) - 1, WIDE), np.uint64)
+    np.bitwise_or.at(words, (owner, (value >> 6) & (WIDE - 1)), np.uint64(1) << (value & 63).astype(np.uint64))
+    return words
+
+
 class SignatureTree:
     """Trees over rows sorted by (tree, size), one for each value of ``tree``."""
 
@@ -237,8 +247,25 @@ def _trees(nodes: DataFrame) -> DataFrame:
     return keys.join(nodes.drop("lowest"), "node").withColumn("block", F.pmod(F.hash("tree"), F.lit(blocks)))
 
 
+def _enough(common: Column) -> Column:
+    """Whether sets of sizes size_a and size_b with so many common shingles are similar."""
+    return (100 + PERCENT) * common >= PERCENT * (F.col("size_a") + F.col("size_b"))
+
+
+def _beside(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the other columns of both nodes, named with _a and _b."""
+    for side, rows in (("a", left), ("b", right)):
+        names = [side if name == "node" else f"{name}_{side}" for name in rows.columns]
+        pairs = pairs.join(rows.toDF(*names), side)
+    return pairs
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar; the sets come from the texts once more."""
+    """The pairs whose whole sets are similar; the sets come from the texts once more.
+
+    Larger bitmaps first drop pairs whose overlap is too small, so that whole
+    sets travel only for pairs that are similar or nearly so.
+    """
     pairs = batches.saved(pairs, "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = batches.saved(nodes.join(wanted, "node").select("doc_id", F.col("node").alias("wanted")), "wanted")
@@ -247,23 +274,33 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     def sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.pieces(rows, "text"):
-            columns = [batch.column("wanted"), _lists(*shingle_sets(batch.column("text")))]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "hashes"])
+            value, starts = shingle_sets(batch.column("text"))
+            size, words = np.diff(starts), _wide_bitmaps(value, starts)
+            columns = [
+                batch.column("wanted"),
+                pa.array(size),
+                pa.array(size - np.bitwise_count(words).sum(1, dtype=np.int64)),
+                _lists(words.view(np.int64).ravel(), np.arange(len(size) + 1) * WIDE),
+                _lists(value, starts),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "beyond", "bits", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("wanted", "text")
-    held = batches.saved(texts.mapInArrow(sets, "node long, hashes array<long>"), "sets")
-    left, right = (held.select(F.col("node").alias(x), F.col("hashes").alias(f"of_{x}")) for x in "ab")
+    held = batches.saved(
+        texts.mapInArrow(sets, "node long, size long, beyond long, bits array<long>, hashes array<long>"), "sets"
+    )
+    bitmaps = held.drop("hashes")
+    shared = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseAND(y)))
+    most = F.aggregate(shared, F.lit(0), lambda total, n: total + n) + F.least("beyond_a", "beyond_b")
+    close = batches.saved(_beside(pairs, bitmaps, bitmaps).filter(_enough(most)).select("a", "b"), "close-pairs")
+
+    whole = held.select("node", "size", "hashes")
+    left, right = (whole.join(close.select(F.col(x).alias("node")).distinct(), "node", "left_semi") for x in "ab")
     # Many pairs of few sets: send the sets to the pairs rather than a set with every pair.
-    if (held.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= BROADCAST_HASHES:
+    if (right.agg(F.sum("size")).first()[0] or 0) <= BROADCAST_HASHES:
         right = F.broadcast(right)
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .filter((100 + PERCENT) * common >= PERCENT * (F.size("of_a") + F.size("of_b")))
-        .select("a", "b")
-        .distinct()
-    )
+    both = _beside(close, left, right)
+    return both.filter(_enough(F.size(F.array_intersect("hashes_a", "hashes_b")))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
