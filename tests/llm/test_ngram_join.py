@@ -47,3 +47,12 @@ def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e f", 0), (1, long, 0), (2, long, 0), (2, long, 0), (None, long, 0)]
     found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, node int"))
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found.collect()) == [(0, 0), (1, 1), (1, 1), (2, 1), (2, 1)]
+
+
+def test_long_texts_on_both_sides_of_the_limit(table):
+    """Sets of 20,000 shingles fill the bitmaps, so only whole sets can tell 75 % from just less."""
+    words = [f"w{i}" for i in range(30_000)]
+    text = lambda start: " ".join(words[start : start + 20_004])
+    docs = table([(1, text(142)), (2, text(3_000)), (3, text(5_857))], "doc_id long, text string")
+    rows = sorted(ngram_join.near_duplicates(docs).collect())
+    assert [tuple(row) for row in rows] == [(1, 20_000, 1), (2, 20_000, 2), (3, 20_000, 2)]
