@@ -29,10 +29,14 @@ HEADROOM = 1.001
 
 
 def _ring(spark, shards: int) -> list[tuple[int, int]]:
-    """Points of the ring in clockwise order: the arc each lies in, and its shard."""
+    """Points of the ring in clockwise order: the arc each lies in, and its shard.
+
+    A point's place depends on its shard and its number within the shard only,
+    so the points of other shards stay where they are when one is added.
+    """
+    shard, number = F.floor(F.col("id") / POINTS), F.col("id") % POINTS
     points = spark.range(shards * POINTS).select(
-        F.pmod(F.xxhash64(F.lit("point"), "id"), F.lit(ARCS)).alias("arc"),
-        (F.col("id") % shards).alias("shard"),
+        F.pmod(F.xxhash64(F.lit("point"), shard, number), F.lit(ARCS)).alias("arc"), shard.alias("shard")
     )
     return sorted((row.arc, row.shard) for row in points.collect())
 
