@@ -3,9 +3,14 @@
 A document is compared with an item through windows of the item's length.  A
 window is looked at where the document shares a five-word shingle with the
 item, at the place where the item would then begin; without such a place no
-similarity above zero is possible.  Each window and each item gets a SimHash
-fingerprint.  Pairs whose fingerprints differ in more than ``RADIUS`` bits are
-left out, and the rest are compared exactly by weighted shingles.
+similarity above zero is possible.  Each window and each item gets two SimHash
+fingerprints, of its weighted and of its plain shingles.  Pairs that differ in
+more than ``RADIUS`` bits of both are left out, and the rest are compared exactly.
+
+A shingle weighs less the more item texts share it, so an item is found by its
+own part where the passage it shares is changed.  Shingles that the item lacks
+weigh no more than its own do on average.  The plain similarity counts where it
+is higher, so a copy with a change in the item's own part is found as well.
 
 Words are runs of letters, marks and digits in lower case.  Null and empty
 texts, and items of fewer than five words, match nothing.  A repeated row is
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 from inkwell.llm import batches
 
 WORDS = 5
-#: Weighted Jaccard similarity from which a window counts as a copy of an item.
+#: Jaccard similarity, weighted or plain, from which a window counts as a copy of an item.
 SIMILAR = 0.75
 #: At a similarity of 0.75 fingerprints differ in 11 of 64 bits on average, with
 #: a deviation of 3, so this radius keeps all but one in 30,000 of such pairs.
@@ -50,20 +55,22 @@ def _shingled(rows: DataFrame) -> DataFrame:
 
 
 def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash of each group of rows (keys, shingle, weight).
+    """Weighted and plain SimHash of each group of rows (keys, shingle, weight), its weight and its size.
 
     One sum counts the votes for two bits, 32 places apart, so 32 sums do for all 64.
     """
-    lanes = [F.sum(F.shiftrightunsigned("shingle", bit).bitwiseAND(F.lit(0x100000001)) * F.col("weight")).alias(f"lane{bit}") for bit in range(32)]
-    summed = rows.groupBy(*keys).agg(F.sum("weight").alias("total"), *lanes)
+    pair = lambda bit: F.shiftrightunsigned("shingle", bit).bitwiseAND(F.lit(0x100000001))
+    lanes = [F.sum(pair(bit) * F.col("weight")).alias(f"total{bit}") for bit in range(32)]
+    lanes += [F.sum(pair(bit)).alias(f"n{bit}") for bit in range(32)]
+    summed = rows.groupBy(*keys).agg(F.sum("weight").alias("total"), F.count("*").alias("n"), *lanes)
 
-    def votes(bit: int) -> Column:
-        lane = F.col(f"lane{bit % 32}")
+    def votes(of: str, bit: int) -> Column:
+        lane = F.col(f"{of}{bit % 32}")
         count = F.shiftrightunsigned(lane, 32) if bit >= 32 else lane.bitwiseAND(F.lit(0xFFFFFFFF))
-        return F.when(2 * count > F.col("total"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))
+        return F.when(2 * count > F.col(of), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))
 
-    bits = reduce(lambda a, b: a.bitwiseOR(b), [votes(bit) for bit in range(64)])
-    return summed.select(*keys, "total", bits.alias("fingerprint"))
+    bits = lambda of: reduce(lambda a, b: a.bitwiseOR(b), [votes(of, bit) for bit in range(64)])
+    return summed.select(*keys, "total", "n", bits("total").alias("fingerprint"), bits("n").alias("plain_fingerprint"))
 
 
 def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -73,10 +80,13 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     several times in a document is reported where it is most similar.
     """
     parts = _shingled(items.select("item_id", "text").distinct()).select(
-        "item_id", F.size("shingles").alias("length"), F.posexplode_outer("shingles").alias("place", "shingle")
+        "item_id",
+        F.size("shingles").alias("length"),
+        F.xxhash64("shingles").alias("wording"),
+        F.posexplode_outer("shingles").alias("place", "shingle"),
     )
-    # A shingle weighs less the more items share it.
-    spread = parts.groupBy("shingle").agg(F.countDistinct("item_id").alias("n"))
+    # An item listed under several ids counts once.
+    spread = parts.groupBy("shingle").agg(F.countDistinct("wording").alias("n"))
     weight = F.greatest(F.lit(1), F.floor(16 / F.col("n"))).cast("long")
     parts = batches.saved(parts.join(spread.select("shingle", weight.alias("weight")), "shingle"), "items")
     sent = F.broadcast if parts.count() <= BROADCAST_ROWS else lambda frame: frame
@@ -105,21 +115,25 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     held = batches.saved(
         held.join(sent(weights), "shingle", "left").fillna({"weight": 16}), "window-shingles"
     )
-    of_items = _fingerprints(parts.select("item_id", "shingle", "weight").distinct(), ["item_id"]).select(
-        "item_id", F.col("total").alias("item_total"), F.col("fingerprint").alias("item_fingerprint")
-    )
+    of_items = _fingerprints(parts.select("item_id", "shingle", "weight").distinct(), ["item_id"])
+    of_items = of_items.select("item_id", *(F.col(name).alias(f"item_{name}") for name in of_items.columns[1:]))
+    close = lambda name: F.bit_count(F.col(name).bitwiseXOR(F.col(f"item_{name}"))) <= RADIUS
     near = (
         windows.join(_fingerprints(held, window), window)
         .join(of_items, "item_id")
-        .filter(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
+        .filter(close("fingerprint") | close("plain_fingerprint"))
     )
     shared = (
         near.join(held.drop("weight"), window)
         .join(parts.select("item_id", "shingle", "weight").distinct(), ["item_id", "shingle"])
-        .groupBy(*window, "item_id", "total", "item_total")
-        .agg(F.sum("weight").alias("common"))
+        .groupBy(*window, "item_id", "total", "n", "item_total", "item_n")
+        .agg(F.sum("weight").alias("common"), F.count("*").alias("n_common"))
+    )
+    lacking = F.col("n") - F.col("n_common")
+    foreign = F.least(F.col("total") - F.col("common"), lacking * F.col("item_total") / F.col("item_n"))
+    similarity = F.greatest(
+        F.col("common") / (F.col("item_total") + foreign), F.col("n_common") / (F.col("item_n") + lacking)
     )
-    similarity = F.col("common") / (F.col("total") + F.col("item_total") - F.col("common"))
     return (
         shared.withColumn("similarity", similarity)
         .filter(F.col("similarity") >= SIMILAR)

@@ -38,3 +38,18 @@ def test_finds_what_all_windows_hold(spark):
     ).collect()
     assert {(row.doc_id, row.item_id) for row in found} == expected and len(found) == len(expected)
     assert len(expected) > 15
+
+
+def test_finds_near_copies_of_items_that_repeat_or_share_a_passage(spark):
+    draw = random.Random(5)
+    prose = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    repeated, shared = prose(50), prose(25)
+    items = [(n, " ".join(repeated)) for n in range(3)] + [(n, " ".join(shared + prose(25))) for n in range(10, 30)]
+    changed = lambda words, at: " ".join(prose(20) + words[:at] + ["changed"] + words[at + 1 :] + prose(20))
+    docs = [(0, changed(repeated, 25))]
+    # A change in the item's own part, and one in the part that all share.
+    docs += [(n, changed(items[n - 7][1].split(), 12 if n % 2 else 37)) for n in range(10, 30)]
+    found = decontaminate.leaked_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 0), (0, 1), (0, 2)] + [(n, n) for n in range(10, 30)]
