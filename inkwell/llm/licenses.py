@@ -12,6 +12,11 @@ words must hold one of them.
 Case, punctuation and line breaks do not matter.  Null and empty texts hold no
 notice.  A notice that occurs several times is reported each time.  Where
 wordings overlap, the one with more words found stands.
+
+Words that tell licenses apart, such as NonCommercial or Lesser, must be the same
+in the notice and the wording.  So a restricted license never passes as the
+plain one whose words it also holds.  SPDX tags are reported with the
+expression they give, whatever licenses it names.
 """
 
 from __future__ import annotations
@@ -28,7 +33,23 @@ from pyspark.sql import functions as F
 from inkwell.llm import batches
 
 COVERED = 0.8
-WORD = re.compile(r"\w+(?:\.\d+)*")
+WORD = re.compile(
+    r"(?i:non[\s-]+commercial|share[\s-]+alike|no[\s-]+deriv(?:s|atives?)(?:[\s-]+works)?)\b|\w+(?:\.\d+)*"
+)
+SEPARATOR = re.compile(r"[\s-]+")
+TAG = re.compile(
+    r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+:-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+:-]*\)*)*)"
+)
+#: Restrictions of Creative Commons licenses as they are written out, and in short.
+SHORT = {
+    "noncommercial": "nc",
+    "sharealike": "sa",
+    **dict.fromkeys(("noderivs", "noderivative", "noderivatives", "noderivativeworks", "noderivativesworks"), "nd"),
+}
+#: Words that tell one license from another.
+TELLING = frozenset(
+    "apache mit isc bsd zlib boost artistic eclipse mozilla lesser library affero cc commons attribution nc sa nd".split()
+)
 
 #: SPDX identifiers and the wordings that announce each license.
 WORDINGS = [
@@ -45,13 +66,58 @@ WORDINGS = [
     ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("CC0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
+WORDINGS += [
+    (license_id, f"{verb} under the {name}")
+    for verb in ("Licensed", "Released")
+    for license_id, name in [
+        ("MIT", "MIT License"),
+        ("Apache-2.0", "Apache License 2.0"),
+        ("BSD", "BSD License"),
+        ("BSD-2-Clause", "BSD 2-Clause License"),
+        ("BSD-3-Clause", "BSD 3-Clause License"),
+        ("ISC", "ISC License"),
+        ("Zlib", "zlib License"),
+        ("BSL-1.0", "Boost Software License"),
+        ("Artistic", "Artistic License"),
+        ("Artistic-2.0", "Artistic License 2.0"),
+        ("EPL", "Eclipse Public License"),
+        ("EPL-1.0", "Eclipse Public License 1.0"),
+        ("EPL-2.0", "Eclipse Public License 2.0"),
+        ("MPL", "Mozilla Public License"),
+        ("MPL-2.0", "Mozilla Public License 2.0"),
+    ]
+    if (license_id, verb) != ("MIT", "Released")
+]
+for _kind in ("", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND"):
+    WORDINGS += [(f"CC-BY{_kind}", f"Licensed under CC BY{_kind}"), (f"CC-BY{_kind}", f"Creative Commons Attribution{_kind}")]
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _reach = {"4.0": " International", "3.0": " Unported"}.get(_version, "")
+        WORDINGS += [
+            (f"CC-BY{_kind}-{_version}", wording)
+            for wording in (
+                f"CC BY{_kind} {_version}",
+                f"Licensed under CC BY{_kind} {_version}",
+                f"Creative Commons Attribution{_kind} {_version}",
+                f"This work is licensed under a Creative Commons Attribution{_kind} {_version}{_reach} License",
+            )
+        ]
+
+
+def _words(text: str) -> list[str]:
+    """Words in lower case, with restrictions that are written out in their short form."""
+    found = (word.lower() for word in WORD.findall(text))
+    return [SHORT.get(word if word.isalnum() else SEPARATOR.sub("", word), word) for word in found]
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -101,16 +167,21 @@ def align(text: list[str], wording: list[str]) -> list[tuple[int, int]]:
     return found
 
 
-def _notices(words: list[str], wordings: list[tuple[str, list[str]]]) -> list[tuple[int, int, str, float]]:
-    """First and last word, license and coverage of each notice in a text."""
-    known = {word for _, wording in wordings for word in wording}
+def _notices(
+    words: list[str], wordings: list[tuple[str, list[str], Counter, set[str]]], known: set[str]
+) -> list[tuple[int, int, str, float]]:
+    """First and last word, license and coverage of each notice in a text.
+
+    Wordings come with the count of their words and those that tell licenses apart.
+    """
     places: dict[str, list[int]] = {}
     for k, word in enumerate(words):
         if word in known:
             places.setdefault(word, []).append(k)
     found = []
-    for license_id, wording in wordings:
-        total = Counter(wording)
+    for license_id, wording, total, telling in wordings:
+        if not telling <= places.keys():
+            continue
         if sum(min(n, len(places.get(w, ()))) for w, n in total.items()) < COVERED * len(wording):
             continue
         order = sorted(range(len(wording)), key=lambda k: len(places.get(wording[k], ())))
@@ -119,7 +190,9 @@ def _notices(words: list[str], wordings: list[tuple[str, list[str]]]) -> list[tu
         for start in starts:
             low = max(0, start - slack)
             pairs = align(words[low : max(0, start + len(wording) + slack)], wording)
-            if len(pairs) >= COVERED * len(wording):
+            if len(pairs) < COVERED * len(wording):
+                continue
+            if telling == TELLING.intersection(words[pairs[0][0] + low : pairs[-1][0] + low + 1]):
                 found.append((len(pairs), pairs[0][0] + low, pairs[-1][0] + low, license_id, len(pairs) / len(wording)))
     kept: list[tuple[int, int, str, float]] = []
     for _, first, last, license_id, covered in sorted(found, key=lambda x: (-x[4] * x[0], x)):
@@ -130,18 +203,23 @@ def _notices(words: list[str], wordings: list[tuple[str, list[str]]]) -> list[tu
 
 def license_notices(docs: DataFrame, wordings: list[tuple[str, str]] | None = None) -> DataFrame:
     """doc_id, license, coverage, start and end (code points, end exclusive) of every notice."""
-    split = [(name, [w.lower() for w in WORD.findall(text)]) for name, text in wordings or WORDINGS]
+    split = [(name, _words(text)) for name, text in wordings or WORDINGS]
+    split = [(name, words, Counter(words), TELLING.intersection(words)) for name, words in split]
+    known = {word for _, words, _, _ in split for word in words} | TELLING
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.pieces(rows, "text"):
             owners, found = [], []
             for k, text in enumerate(batch.column("text").to_pylist()):
                 text = text or ""
-                notices = _notices([word.lower() for word in WORD.findall(text)], split)
+                notices = _notices(_words(text), split, known)
                 spans = [match.span() for match in WORD.finditer(text)] if notices else []
                 for first, last, license_id, covered in notices:
                     owners.append(k)
                     found.append((license_id, covered, spans[first][0], spans[last][1]))
+                for tag in TAG.finditer(text):
+                    owners.append(k)
+                    found.append((tag[1], 1.0, *tag.span()))
             names, covered, starts, ends = zip(*found, strict=True) if found else ([],) * 4
             yield pa.RecordBatch.from_arrays(
                 [

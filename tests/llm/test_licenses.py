@@ -21,3 +21,25 @@ def test_finds_notices_and_their_places(spark):
         (3, "MIT", mit),
         (4, "MIT", mit),
     ]
+
+
+def test_tells_restricted_and_other_licenses_apart(spark):
+    cases = [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC-BY-NC-SA-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-Noncommercial-Share Alike 3.0 Unported License", "CC-BY-NC-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+        ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"),
+        ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+        ("Licensed under CC BY-NC", "CC-BY-NC"),
+        ("available under the Creative Commons Attribution-No Derivative Works 2.5 license", "CC-BY-ND-2.5"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("Licensed under the Eclipse Public License 2.0", "EPL-2.0"),
+        ("Released under the zlib License", "Zlib"),
+        ("Distributed under the Boost Software License, Version 1.0", "BSL-1.0"),
+        ("Licensed under the Artistic License 2.0", "Artistic-2.0"),
+        ("// SPDX-License-Identifier: (EUPL-1.2 OR MIT)\nint x;", "(EUPL-1.2 OR MIT)"),
+        ("Licensed under the Unheard Public License", None),
+    ]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((row.doc_id, row.license) for row in licenses.license_notices(docs).collect())
+    assert found == [(n, name) for n, (_, name) in enumerate(cases) if name]
