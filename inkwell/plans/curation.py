@@ -230,20 +230,16 @@ def approx_df_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topics
 
 
-def kmeans_article_clusters(spark: SparkSession, tables_dir: str, k: int = 8, vocab_size: int = 1 << 16) -> DataFrame:
+def kmeans_article_clusters(spark: SparkSession, tables_dir: str, k: int = 8, features: int = 1 << 18) -> DataFrame:
     """Cluster the latest revision of each article by its unit-length TF-IDF vector (k-means)."""
     from inkwell.operators import topics
 
-    docs = _latest_docs(spark, tables_dir)
-    shared_dir(spark)
-    stats = ix.term_statistics(ix.spread(docs)).checkpoint(eager=True)
-    n = ix.corpus_size(stats)
-    return topics.kmeans_clusters(docs, ix.document_frequency(stats), n, k, vocab_size)
+    return topics.kmeans_clusters(_latest_docs(spark, tables_dir), k, features)
 
 
-def lda_topics(spark: SparkSession, tables_dir: str, k: int = 10, vocab_size: int = 1 << 16) -> DataFrame:
+def lda_topics(spark: SparkSession, tables_dir: str, k: int = 10, features: int = 1 << 18) -> DataFrame:
     """Topic mixture of the latest revision of each article under an LDA model of k topics."""
     from inkwell.operators import topics
 
-    mixtures, _ = topics.lda_topics(_latest_docs(spark, tables_dir), k, vocab_size)
+    mixtures, _ = topics.lda_topics(_latest_docs(spark, tables_dir), k, features)
     return mixtures
