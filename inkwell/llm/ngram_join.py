@@ -15,6 +15,9 @@ sought between neighbours in order of size, so that large groups of near
 copies are joined without forming all their pairs.  That is done twice, and the
 traversal then looks at pairs from different groups only.
 
+Only the groups are returned, not the links.  Pairs within a group that is
+already joined are never compared, so the links found are not all there are.
+
 A text with fewer words than a shingle counts as one shingle.  Null, empty and
 blank texts have empty sets and are linked with nothing.  Rows that repeat a
 doc_id count as one document that holds each of its texts.  Rows without a
