@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from inkwell.llm import (
     credentials,
     decontaminate,
+    language_id,
     licenses,
     ngram_join,
     packing,
+    phrases,
     quality,
     sharding,
     suffix_dedup,
+    token_alignment,
     token_files,
     tokens,
     topk,
@@ -28,6 +31,8 @@ from inkwell.sources import storage
 
 #: Documents whose hash leaves this remainder are kept from learning and serve as a test.
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
+#: The same for language prediction.
+LANGUAGE_HELD_OUT = "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 4 = 2, false)"
 #: Score from which a document counts as good.
 GOOD = 0.3
 
@@ -124,3 +129,24 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     token_files.write_token_files(documents, path, tokens.default_tokenizer())
     return token_files.token_index(token_files.read_token_files(spark, path))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the byte-level and the sentence-piece tokens of all documents."""
+    return token_alignment.align_tokenizers(
+        read_table(spark, tables_dir, "documents"),
+        tokens.default_tokenizer("byte_bpe_50k.json"),
+        tokens.default_tokenizer("piece_bpe_32k.model"),
+    )
+
+
+def bound_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language in all documents whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    documents = read_table(spark, tables_dir, "documents")
+    predicted = language_id.predict_language(documents, documents.filter(f"not {LANGUAGE_HELD_OUT}"))
+    return predicted.select("doc_id", F.expr(LANGUAGE_HELD_OUT).alias("held_out"), "lang_pred", "score")
