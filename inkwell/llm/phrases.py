@@ -38,6 +38,8 @@ UNKNOWN = "und"
 STOPS = r"[.,;:!?\n-\r]"
 #: Phrases in one trie, of about 30 bytes each.
 TRIE_PHRASES = 2_000_000
+#: Places in a trie that are tried together.
+WINDOW = 256
 #: Bytes of text whose candidates are counted together.
 BATCH_BYTES = 16_000_000
 
@@ -98,66 +100,82 @@ def count_words(texts: DataFrame) -> DataFrame:
 class PhraseTrie:
     """Phrases of one length over words known by their hashes, as a double array.
 
-    State 0 is the root.  The word with number ``c`` leads from state ``s`` to
+    Words are numbered by how many phrases hold them, and a number is two steps
+    in the trie, one for each half of its bits, so that no state has many
+    children.  State 0 is the root.  Half ``c`` leads from state ``s`` to
     ``base[s] + c`` if ``check`` there says that it came from ``s``.
     """
 
     def __init__(self, phrases: np.ndarray):
         self.depth = phrases.shape[1]
-        self.labels = np.unique(phrases)
-        numbers = np.searchsorted(self.labels, phrases)
-        size = len(self.labels) + 1
-        self.base, self.check = np.ones(size, np.int64), np.full(size, -1, np.int64)
-        states = np.zeros(len(phrases), np.int64)
-        for level in range(self.depth):
-            states = self._grow(states, numbers[:, level])
-
-    def _grow(self, states: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Add a step from each state with the word beside it, and return where the steps lead."""
-        edges = np.unique(np.column_stack([states, numbers]), axis=0)
-        starts = np.flatnonzero(np.diff(edges[:, 0], prepend=-1))
-        stops = np.append(starts[1:], len(edges))
-        free = 1
-        for k in np.argsort(starts - stops, kind="stable").tolist():
-            parent, children = edges[starts[k], 0], edges[starts[k] : stops[k], 1]
-            # Place the children at the first offset where all their states are free.
-            at, window = max(free, int(children[0]) + 1), max(1, 1_000_000 // len(children))
+        self.labels, place, count = np.unique(phrases, return_inverse=True, return_counts=True)
+        self.rank = np.empty(len(count), np.int64)
+        self.rank[np.argsort(-count, kind="stable")] = np.arange(len(count))
+        self.bits = (max(1, len(count)).bit_length() + 1) // 2
+        self.base, self.check = np.ones(2, np.int32), np.full(2, -1, np.int32)
+        numbers, states = self.rank[place.reshape(phrases.shape)], np.zeros(len(phrases), np.int64)
+        for word in numbers.T:
+            for half in self._halves(word):
+                states = self._grow(states, half)
+
+    def _halves(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return numbers >> self.bits, numbers & ((1 << self.bits) - 1)
+
+    def _grow(self, states: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Add a step from each state, and return where the steps lead."""
+        edges = np.unique((states << self.bits) | steps)
+        parents, children = self._halves(edges)
+        starts = np.flatnonzero(np.diff(parents, prepend=-1))
+        sizes = np.diff(np.append(starts, len(edges)))
+        self._reserve(np.count_nonzero(self.check >= 0) + len(edges) + (2 << self.bits))
+        at = digits = 0
+        for k in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)].tolist():
+            own = children[starts[k] : starts[k] + sizes[k]]
+            # Search on where the last state of about this size went.
+            if digits != len(own).bit_length():
+                at, digits = 1, len(own).bit_length()
             while True:
-                self._reserve(at + window + int(children[-1]))
-                tried = np.flatnonzero(self.check[at : at + window] < 0) + at - children[0]
-                fits = (self.check[tried[:, None] + children] < 0).all(1)
-                if fits.any():
+                self._reserve(at + WINDOW + (1 << self.bits))
+                free = self.check[at : at + WINDOW + (1 << self.bits)] < 0
+                fits = free[own[0] : own[0] + WINDOW] & free[own[1] : own[1] + WINDOW]
+                tried = np.flatnonzero(fits)
+                for some in (own[2:8], own[8:]):
+                    tried = tried[free[tried[:, None] + some].all(1)] if len(some) else tried
+                if len(tried):
                     break
-                at += window
-            self.base[parent] = tried[fits.argmax()]
-            self.check[self.base[parent] + children] = parent
-            while self.check[free] >= 0:
-                free += 1
-        return self.base[states] + numbers
+                at += WINDOW
+            self.base[parents[starts[k]]] = at + tried[0]
+            self.check[at + tried[0] + own] = parents[starts[k]]
+        # Only children take whatever states are left.
+        only = starts[sizes == 1]
+        free = np.flatnonzero(self.check[1 << self.bits :] < 0)[: len(only)] + (1 << self.bits)
+        self.base[parents[only]], self.check[free] = free - children[only], parents[only]
+        return self.base[states] + steps
 
     def _reserve(self, size: int) -> None:
-        if size >= len(self.check):
-            more = size + len(self.check) // 2
-            self.base = np.concatenate([self.base, np.ones(more, np.int64)])
-            self.check = np.concatenate([self.check, np.full(more, -1, np.int64)])
+        if size > len(self.check):
+            more = size - len(self.check) + len(self.check) // 8
+            self.base = np.concatenate([self.base, np.ones(more, np.int32)])
+            self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
 
     def numbers(self, ids: np.ndarray) -> np.ndarray:
         """The number of each word in this trie, or -1."""
         if not len(self.labels):
             return np.full(len(ids), -1)
         at = np.minimum(np.searchsorted(self.labels, ids), len(self.labels) - 1)
-        return np.where(self.labels[at] == ids, at, -1)
+        return np.where(self.labels[at] == ids, self.rank[at], -1)
 
     def accepted(self, numbers: np.ndarray) -> np.ndarray:
         """The state that a phrase starting at each place ends in, or 0 if the trie lacks it."""
         padded = np.concatenate([numbers, np.full(self.depth, -1)])
-        states = np.zeros(len(numbers), np.int64)
-        alive = np.ones(len(numbers), bool)
+        states = np.zeros(len(numbers), np.int32)
         for level in range(self.depth):
-            step = padded[level : level + len(numbers)]
-            to = np.minimum(self.base[states] + step, len(self.check) - 1)
-            alive &= (step >= 0) & (self.check[to] == states)
-            states = np.where(alive, to, 0)
+            word = padded[level : level + len(numbers)]
+            alive = (word >= 0) & ((states > 0) | (level == 0))
+            for half in self._halves(np.maximum(word, 0)):
+                to = np.minimum(self.base[states] + half, len(self.check) - 1)
+                alive &= self.check[to] == states
+                states = np.where(alive, to, 0).astype(np.int32)
         return states
 
 
