@@ -41,7 +41,9 @@ TRIE_PHRASES = 2_000_000
 #: Places in a trie that are tried together.
 WINDOW = 256
 #: Bytes of text whose candidates are counted together.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
+#: Bits by which a hash is turned before it joins another, so that their order matters.
+TURN = 21
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -51,6 +53,11 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The hash of a phrase from those of the parts it begins and ends with."""
+    return left ^ ((right << np.uint64(TURN)) | (right >> np.uint64(64 - TURN)))
+
+
 def _words(texts: pa.Array, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct words with their hashes in a language, and the word at each place (-1 where a phrase ends)."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -192,18 +199,16 @@ def _extensions(texts: DataFrame, trie: PhraseTrie, part: int, parts: int) -> Da
             states = trie.accepted(np.where(place >= 0, trie.numbers(ids)[place], -1))
             phrase = first = ids[place]
             for level in range(1, trie.depth):
-                phrase = _mixed(phrase[:-1], first[level:])
+                phrase = _joined(phrase[:-1], first[level:])
             states, first = states[: len(phrase)], first[: len(phrase)].view(np.int64)
             # The end of a candidate may be frequent as well if another trie holds it.
             end = (states > 0) | (first % parts != part)
             at = np.flatnonzero((states[:-1] > 0) & end[1:] & (place[trie.depth :] >= 0))
-            pairs = pd.DataFrame({"left": phrase[at], "right": phrase[at + 1]})
-            counted = pairs.groupby(["left", "right"], sort=False).size().reset_index(name="n")
-            left, right = (counted[side].to_numpy() for side in ("left", "right"))
-            columns = [_mixed(left, right).view(np.int64), left.view(np.int64), right.view(np.int64), counted["n"]]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["id", "left", "right", "n"])
+            _, one, n = np.unique(_joined(phrase[at], phrase[at + 1]), return_index=True, return_counts=True)
+            columns = [phrase[at[one]].view(np.int64), phrase[at[one] + 1].view(np.int64), n]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["left", "right", "n"])
 
-    return texts.mapInArrow(count, "id long, left long, right long, n long")
+    return texts.mapInArrow(count, "left long, right long, n long")
 
 
 def _frequent_extensions(texts: DataFrame, phrases: DataFrame, words: list[str], least: int) -> DataFrame:
@@ -212,6 +217,7 @@ def _frequent_extensions(texts: DataFrame, phrases: DataFrame, words: list[str],
     ``words`` names the columns with the hashes of the phrases' words.
     """
     parts = max(1, -(-phrases.count() // TRIE_PHRASES))
+    turned = F.shiftleft("right", TURN).bitwiseOR(F.shiftrightunsigned("right", 64 - TURN))
     found = []
     for part in range(parts):
         held = phrases.filter(F.pmod(words[0], F.lit(parts)) == part).select(*words).toPandas()
@@ -219,9 +225,10 @@ def _frequent_extensions(texts: DataFrame, phrases: DataFrame, words: list[str],
         found.append(_extensions(texts, trie, part, parts))
     return (
         reduce(DataFrame.unionByName, found)
-        .groupBy("id", "left", "right")
+        .groupBy("left", "right")
         .agg(F.sum("n").alias("a"))
         .filter(F.col("a") >= least)
+        .withColumn("id", F.col("left").bitwiseXOR(turned))
     )
 
 
