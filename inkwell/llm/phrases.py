@@ -7,9 +7,10 @@ through the trie at once for each word.  Places that reach an accepting state,
 with another one right behind them, start a candidate of the next level.  Each
 partition counts its candidates, and Spark adds the counts up.
 
-A trie holds at most ``TRIE_PHRASES`` phrases, which bounds what is sent.  More
-phrases are dealt over several tries by their first word, and the texts are read
-once for each.
+A trie holds about ``TRIE_PHRASES`` phrases.  More phrases are dealt over several
+tries by their first word, each built in a task of its own.  At most
+``TRIES_AT_ONCE`` of them are sent together, which bounds what is sent.  The texts
+are read once for each such group.
 
 Everything is counted per language; a missing language is ``und``.  Words are
 lower-cased where they are plain Latin letters, and end at blanks and tabs.
@@ -21,6 +22,7 @@ frequent ones travel as text.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import reduce
 
@@ -36,8 +38,8 @@ from inkwell.llm import batches
 UNKNOWN = "und"
 #: Characters that end a phrase.
 STOPS = r"[.,;:!?\n-\r]"
-#: Phrases in one trie, of about 30 bytes each.
-TRIE_PHRASES = 2_000_000
+#: Phrases in one trie, of about 30 bytes each, and tries that are sent together.
+TRIE_PHRASES, TRIES_AT_ONCE = 250_000, 8
 #: Places in a trie that are tried together.
 WINDOW = 256
 #: Bytes of text whose candidates are counted together.
@@ -167,17 +169,14 @@ class PhraseTrie:
 
     def numbers(self, ids: np.ndarray) -> np.ndarray:
         """The number of each word in this trie, or -1."""
-        if not len(self.labels):
-            return np.full(len(ids), -1)
         at = np.minimum(np.searchsorted(self.labels, ids), len(self.labels) - 1)
         return np.where(self.labels[at] == ids, self.rank[at], -1)
 
-    def accepted(self, numbers: np.ndarray) -> np.ndarray:
-        """The state that a phrase starting at each place ends in, or 0 if the trie lacks it."""
-        padded = np.concatenate([numbers, np.full(self.depth, -1)])
-        states = np.zeros(len(numbers), np.int32)
+    def accepted(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The state that the phrase starting at each of ``starts`` ends in, or 0 if the trie lacks it."""
+        states = np.zeros(len(starts), np.int32)
         for level in range(self.depth):
-            word = padded[level : level + len(numbers)]
+            word = numbers[starts + level]
             alive = (word >= 0) & ((states > 0) | (level == 0))
             for half in self._halves(np.maximum(word, 0)):
                 to = np.minimum(self.base[states] + half, len(self.check) - 1)
@@ -186,25 +185,39 @@ class PhraseTrie:
         return states
 
 
-def _extensions(texts: DataFrame, trie: PhraseTrie, part: int, parts: int) -> DataFrame:
-    """Phrases one word longer than those of the trie, with the hashes of both ends, and their count."""
-    sent = texts.sparkSession.sparkContext.broadcast(trie)
+def _tries(phrases: DataFrame, words: list[str], parts: int) -> DataFrame:
+    """part and trie: the tries of phrases whose first words fall in each part, built in one task each."""
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        trie = PhraseTrie(rows[words].to_numpy(np.int64).view(np.uint64))
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "trie": [pickle.dumps(trie)]})
+
+    dealt = phrases.select(*words, F.pmod(words[0], F.lit(parts)).cast("int").alias("part"))
+    return batches.saved(dealt.groupBy("part").applyInPandas(build, "part int, trie binary"), "tries")
+
+
+def _extensions(texts: DataFrame, tries: dict[int, bytes], depth: int, parts: int) -> DataFrame:
+    """left, right and n: phrases one word longer than those of the tries, by the hashes of both ends."""
+    sent = texts.sparkSession.sparkContext.broadcast(tries)
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = sent.value
+        held = {part: pickle.loads(trie) for part, trie in sent.value.items()}
         for lang, column in _by_language(rows):
             words, ids, place = _words(column, lang)
-            if not len(words):
+            if len(place) <= depth:
                 continue
-            states = trie.accepted(np.where(place >= 0, trie.numbers(ids)[place], -1))
             phrase = first = ids[place]
-            for level in range(1, trie.depth):
+            for level in range(1, depth):
                 phrase = _joined(phrase[:-1], first[level:])
-            states, first = states[: len(phrase)], first[: len(phrase)].view(np.int64)
-            # The end of a candidate may be frequent as well if another trie holds it.
-            end = (states > 0) | (first % parts != part)
-            at = np.flatnonzero((states[:-1] > 0) & end[1:] & (place[trie.depth :] >= 0))
-            _, one, n = np.unique(_joined(phrase[at], phrase[at + 1]), return_index=True, return_counts=True)
+            part = first[: len(phrase)].view(np.int64) % parts
+            frequent = np.zeros(len(phrase), bool)
+            for number, trie in held.items():
+                own = np.flatnonzero(part == number)
+                frequent[own] = trie.accepted(np.where(place >= 0, trie.numbers(ids)[place], -1), own) > 0
+            # The end of a candidate may be frequent as well if its trie is not among these.
+            end = frequent | ~np.isin(part, list(held))
+            at = np.flatnonzero(frequent[:-1] & end[1:] & (place[depth:] >= 0))
+            _, one, n = np.unique(_mixed(phrase[at], phrase[at + 1]), return_index=True, return_counts=True)
             columns = [phrase[at[one]].view(np.int64), phrase[at[one] + 1].view(np.int64), n]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["left", "right", "n"])
 
@@ -217,12 +230,12 @@ def _frequent_extensions(texts: DataFrame, phrases: DataFrame, words: list[str],
     ``words`` names the columns with the hashes of the phrases' words.
     """
     parts = max(1, -(-phrases.count() // TRIE_PHRASES))
-    turned = F.shiftleft("right", TURN).bitwiseOR(F.shiftrightunsigned("right", 64 - TURN))
+    tries = _tries(phrases, words, parts)
     found = []
-    for part in range(parts):
-        held = phrases.filter(F.pmod(words[0], F.lit(parts)) == part).select(*words).toPandas()
-        trie = PhraseTrie(held.to_numpy(np.int64).view(np.uint64))
-        found.append(_extensions(texts, trie, part, parts))
+    for begin in range(0, parts, TRIES_AT_ONCE):
+        rows = tries.filter(F.col("part").between(begin, begin + TRIES_AT_ONCE - 1)).collect()
+        found.append(_extensions(texts, {row.part: bytes(row.trie) for row in rows}, len(words), parts))
+    turned = F.shiftleft("right", TURN).bitwiseOR(F.shiftrightunsigned("right", 64 - TURN))
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("left", "right")

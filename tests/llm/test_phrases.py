@@ -45,10 +45,11 @@ def docs():
     return [*rows, ("en", None), ("en", ""), ("xx", "..."), ("fr", None), ("en", "alpha " * 500), rows[0], rows[0]]
 
 
-@pytest.mark.parametrize("limit", [2_000_000, 7])
+@pytest.mark.parametrize("limit", [250_000, 7])
 def test_matches_a_plain_count(spark, monkeypatch, docs, limit):
     """Also when the phrases are dealt over many small tries."""
     monkeypatch.setattr(phrases, "TRIE_PHRASES", limit)
+    monkeypatch.setattr(phrases, "TRIES_AT_ONCE", 3)
     table = spark.createDataFrame([(*row, 0, "") for row in docs], "lang string, text string, n int, word string")
     found = sorted(tuple(row) for row in phrases.collocations(table, least=5, top=40).collect())
     assert found == expected(docs, 5, 40)
