@@ -34,6 +34,8 @@ SIMILAR = 0.75
 RADIUS = 23
 #: Item shingles up to which they are sent to every task (about 24 bytes each).
 BROADCAST_ROWS = 2_000_000
+#: Keys of texts up to which they are sent to every task (8 bytes each).
+BROADCAST_KEYS = 500_000
 ROW = ["doc_key", "text_key"]
 
 
@@ -102,7 +104,12 @@ def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         .distinct(),
         "windows",
     )
-    found = windows.groupBy(*ROW).agg(F.collect_set(F.struct("start", "length")).alias("windows"))
+    found = batches.saved(
+        windows.groupBy(*ROW).agg(F.collect_set(F.struct("start", "length")).alias("windows")), "found"
+    )
+    # Where few texts hold a window, only those leave their partitions.
+    if found.count() <= BROADCAST_KEYS:
+        rows = rows.join(F.broadcast(found.select("text_key").distinct()), "text_key", "left_semi")
     first = F.greatest(F.col("window.start"), F.lit(0))
     inside = F.slice("shingles", first + 1, F.greatest(F.col("window.start") + F.col("window.length") - first, F.lit(0)))
     window = [*ROW, "start", "length"]

@@ -48,9 +48,7 @@ NEIGHBOURS = 32
 #: Pairs of tree nodes that are looked at together; bounds the memory of a traversal.
 PAIRS_AT_ONCE = 8_192
 #: Pairs of ids up to which a list of texts or groups is sent to every task (16 bytes each).
-BROADCAST_ROWS = 1_000_000
-#: Hashes in all sets to compare up to which the sets are sent to every task (8 bytes each).
-BROADCAST_HASHES = 12_000_000
+BROADCAST_ROWS = 250_000
 #: 64-bit words of the larger bitmap that pairs are compared by before their whole sets.
 WIDE = 256
 
@@ -298,11 +296,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     close = batches.saved(_beside(pairs, bitmaps, bitmaps).filter(_enough(most)).select("a", "b"), "close-pairs")
 
     whole = held.select("node", "size", "hashes")
-    left, right = (whole.join(close.select(F.col(x).alias("node")).distinct(), "node", "left_semi") for x in "ab")
-    # Many pairs of few sets: send the sets to the pairs rather than a set with every pair.
-    if (right.agg(F.sum("size")).first()[0] or 0) <= BROADCAST_HASHES:
-        right = F.broadcast(right)
-    both = _beside(close, left, right)
+    both = _beside(close, whole, whole)
     return both.filter(_enough(F.size(F.array_intersect("hashes_a", "hashes_b")))).select("a", "b").distinct()
 
 

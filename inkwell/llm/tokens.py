@@ -6,7 +6,7 @@ mark.  A text's ids are therefore the ids of its words in a row.  Each distinct
 word is encoded once and remembered, which is several times faster than
 encoding every text from start to end and gives the same ids.  Texts for which
 that reasoning could fail (control characters that only some libraries take
-for white space, letters whose lower case depends on the library,
+for white space, letters whose lower case or composition depends on the library,
 special-token strings, the separator used here) are encoded whole.
 """
 
@@ -21,7 +21,10 @@ import pyarrow.compute as pc
 
 #: A private-use character set between words while they are encoded together.
 SEPARATOR = "\ue000"
-UNSAFE = r"[\x1c-\x1f\x{e000}\x{0130}\x{03a3}]|<\|"
+UNSAFE = (
+    r"[\x1c-\x1f\x{e000}\x{0130}\x{03a3}"
+    r"\x{105c0}-\x{105ff}\x{11900}-\x{1195f}\x{11380}-\x{113ff}\x{16100}-\x{1613f}\x{16d40}-\x{16d7f}]|<\|"
+)
 #: Words remembered per Python worker; past this the memory starts afresh.
 CACHED_WORDS = 500_000
 
@@ -78,9 +81,9 @@ class WordEncoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         unsafe = pc.match_substring_regex(texts, UNSAFE)
         plain = pc.if_else(unsafe, "", texts)
-        apart = pc.replace_substring_regex(
-            pc.utf8_lower(plain), r"([\pL\pN])([.,!&$%#*|])", r"\1 \2"
-        )
+        # The tokenizers compose first, which turns some letters into a letter and a mark.
+        composed = pc.utf8_lower(pc.utf8_normalize(plain, "NFC"))
+        apart = pc.replace_substring_regex(composed, r"([\pL\pN])([.,!&$%#*|])", r"\1 \2")
         words = pc.utf8_split_whitespace(apart)
         coded = pc.dictionary_encode(words.flatten())
         distinct = coded.dictionary.to_pylist()
