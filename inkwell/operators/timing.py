@@ -42,8 +42,9 @@ def read_timing_csv(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
-    """One row per run_id (copies of a row share their run_id)."""
-    return runs.dropDuplicates(["run_id"])
+    """One row per run_id (copies of a row share their run_id); rows of published logs have none and all count."""
+    numbered = runs.filter(F.col("run_id").isNotNull()).dropDuplicates(["run_id"])
+    return numbered.unionByName(runs.filter(F.col("run_id").isNull()))
 
 
 def timing_summary(runs: DataFrame) -> DataFrame:

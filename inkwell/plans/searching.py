@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.functions.text import query_terms as distinct_terms
+from inkwell.operators import index as ix
+from inkwell.operators import links, phrase, spelling, title_quality
 from inkwell.operators import search as sr
-from inkwell.plans.indexing import build_article_index, page_documents, write_index
+from inkwell.plans.indexing import article_documents, build_article_index, page_documents, write_index
 from inkwell.plans.tables import read_table
 from inkwell.sources import index_store as store
-from inkwell.sources.storage import new_location
+from inkwell.sources.corpus import split_indexable
+from inkwell.sources.storage import new_location, shared_dir
 
 DEFAULT_QUERY = "velorin tamask"
 
@@ -68,3 +72,48 @@ def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def query_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct terms (first-occurrence order) and buckets of every logged query."""
     return sr.request_terms(read_table(spark, tables_dir, "search_requests"))
+
+
+def _pages_index(spark: SparkSession, tables_dir: str) -> store.StoredIndex:
+    root = new_location(spark, "pages-index")
+    write_index(spark, page_documents(spark, tables_dir), root, 2, 0.8)
+    return store.open_index(spark, root)
+
+
+def search_phrase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged query as a phrase: the pages that hold its terms side by side, in order."""
+    pages = read_table(spark, tables_dir, "wiki_pages")
+    postings = _pages_index(spark, tables_dir).postings.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+    positions = ix.term_positions(ix.spread(pages), "page_id", "content").withColumnRenamed("page_id", "doc_id")
+    found = phrase.search_phrases(
+        positions.checkpoint(eager=True),
+        postings,
+        pages.select(F.col("page_id").alias("doc_id"), F.col("name").alias("title")),
+        read_table(spark, tables_dir, "search_requests"),
+    )
+    return found.withColumnRenamed("doc_id", "page_id")
+
+
+def suggest_query_spelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most similar known term for each searched term that no article contains."""
+    shared_dir(spark)
+    good, _ = split_indexable(article_documents(spark, tables_dir))
+    vocabulary = ix.document_frequency(ix.term_statistics(ix.spread(good))).checkpoint(eager=True)
+    asked = read_table(spark, tables_dir, "search_requests").select(F.explode(distinct_terms(F.col("query_text"))).alias("term"))
+    unknown = asked.groupBy("term").agg(F.count(F.lit(1)).alias("requests")).join(vocabulary, "term", "left_anti")
+    return spelling.suggest_terms(unknown, vocabulary)
+
+
+def page_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links from and to each fetched page, and the importance they give it."""
+    shared_dir(spark)
+    return links.link_rank(read_table(spark, tables_dir, "wiki_pages"))
+
+
+def title_search_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each page ranks in a search for its own title, among all pages that match."""
+    index = _pages_index(spark, tables_dir)
+    pages = read_table(spark, tables_dir, "wiki_pages").filter(F.col("content").isNotNull())
+    own = pages.select(F.col("page_id").cast("string").alias("doc_id"), F.col("name").alias("query"))
+    found = title_quality.own_positions(index.postings, own)
+    return found.select(F.col("doc_id").cast("bigint").alias("page_id"), "position", "matches")
