@@ -50,7 +50,7 @@ PAIRS_AT_ONCE = 8_192
 #: Pairs of ids up to which a list of texts or groups is sent to every task (16 bytes each).
 BROADCAST_ROWS = 250_000
 #: 64-bit words of the larger bitmap that pairs are compared by before their whole sets.
-WIDE = 256
+WIDE = 64
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
