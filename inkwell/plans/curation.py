@@ -208,9 +208,14 @@ def _article_pairs(spark, tables_dir):
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated vocabulary size per dump file and overall (dump_file null)."""
-    arts = read_table(spark, tables_dir, "articles").filter(F.col("id").isNotNull() & F.col("text").isNotNull())
-    occ = arts.select("dump_file", F.explode_outer(F.array_distinct(terms(F.col("text")))).alias("term"))
+    """Estimated vocabulary size per dump file and overall (dump_file null).
+
+    Rows without an id or a text add no terms, but their dump file keeps its row.
+    """
+    usable = F.when(F.col("id").isNotNull(), F.col("text"))
+    occ = read_table(spark, tables_dir, "articles").select(
+        "dump_file", F.explode_outer(F.array_distinct(terms(usable))).alias("term")
+    )
     return sketches.approx_distinct_terms(occ, "dump_file")
 
 
