@@ -28,7 +28,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -242,6 +242,13 @@ def join_vocabulary(tf: DataFrame, vocab: DataFrame, vocabulary_rows: int | None
     )
 
 
+def top_terms(postings: DataFrame, k: int) -> DataFrame:
+    """``(doc_id, rank, term, tfidf)``: the ``k`` postings of greatest weight of each document, ties by term."""
+    order = Window.partitionBy("doc_id").orderBy(F.desc("tfidf"), "term")
+    ranked = postings.select("doc_id", F.row_number().over(order).alias("rank"), "term", "tfidf")
+    return ranked.filter(F.col("rank") <= int(k))
+
+
 @dataclass
 class IndexBuild:
     """A computed (not yet written) index.  ``release()`` frees the cached statistics."""

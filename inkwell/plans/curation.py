@@ -12,11 +12,12 @@ from inkwell.operators import duplicates as dup
 from inkwell.operators import feed
 from inkwell.operators import index as ix
 from inkwell.operators import maintenance, sketches
-from inkwell.plans.indexing import DEFAULT_DESCRIPTION, article_documents, write_index
+from inkwell.plans.indexing import DEFAULT_DESCRIPTION, article_documents, latest_documents, write_index
 from inkwell.plans.tables import read_table
 from inkwell.sources import index_store as store
+from inkwell.sources import json_index, segments
 from inkwell.sources.corpus import canonical_documents, split_indexable
-from inkwell.sources.storage import new_location, shared_dir
+from inkwell.sources.storage import new_location, shared_dir, stored_bytes
 from inkwell.sources.versioned import VersionedTable, latest_by_key
 
 # ---------------------------------------------------------------- index maintenance
@@ -104,20 +105,53 @@ def upsert_articles_merge(spark: SparkSession, tables_dir: str, batches_per_comm
 # ---------------------------------------------------------------- other index builds
 
 
-def _latest_docs(spark, tables_dir) -> DataFrame:
-    latest = feed.latest_revisions(read_table(spark, tables_dir, "articles"))
-    return latest.filter(F.col("text").isNotNull()).select(
-        F.col("id").alias("doc_id"), "title", "text"
-    )
-
-
 def index_latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index over the latest revision of each id (one document per id)."""
     root = new_location(spark, "latest-index")
-    write_index(spark, _latest_docs(spark, tables_dir), root)
+    write_index(spark, latest_documents(spark, tables_dir), root)
     return store.read_postings(spark, root)
 
 
+def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most characteristic terms of each article, by TF-IDF over the latest revisions."""
+    return ix.top_terms(index_latest_revisions(spark, tables_dir), k)
+
+
+def index_segments(spark: SparkSession, tables_dir: str, days_per_segment: int = 31) -> DataFrame:
+    """Add the daily loads in date order to an index kept in segments, and report its growth day by day.
+
+    A backlog is written ``days_per_segment`` days at a time.  Each day stays a batch
+    of its own, after which the index can be read; segments of similar size are merged.
+    """
+    articles = read_table(spark, tables_dir, "articles").withColumn(
+        "batch", F.date_format(feed.utc_date("loaded_at"), "yyyy-MM-dd")
+    )
+    days = sorted(row["batch"] for row in articles.select("batch").distinct().collect() if row["batch"])
+    docs = articles.filter(F.col("text").isNotNull()).select(F.col("id").alias("doc_id"), "title", "text", "batch")
+    root = new_location(spark, "daily-segments")
+    for start in range(0, len(days), days_per_segment):
+        segments.add_batches(spark, root, docs, days[start:start + days_per_segment])
+        segments.merge_alike(spark, root, clean_up=True)
+    return segments.index_growth(spark, root).withColumnRenamed("batch", "load_date").withColumn(
+        "load_date", F.col("load_date").cast("date")
+    )
+
+
+def index_footprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and bytes of the whole article index, in the layout that searches read and as plain JSON."""
+    own, plain = new_location(spark, "index"), new_location(spark, "json-index")
+    write_index(spark, article_documents(spark, tables_dir), own)
+    index = store.open_index(spark, own)
+    json_index.write_json_index(spark, index, plain)
+    copy = json_index.read_json_index(spark, plain)
+    rows = [
+        (layout, postings.count(), metadata.count(), stored_bytes(spark, root))
+        for layout, root, postings, metadata in (("own", own, index.postings, index.metadata), ("json", plain, *copy))
+    ]
+    sizes = spark.createDataFrame(rows, "layout string, postings long, documents long, bytes long")
+    return sizes.withColumn("size_kb", F.ceil(F.col("bytes") / 1024))
+
+
 def index_by_language(spark: SparkSession, tables_dir: str, min_df: int = 1, max_df_ratio: float = 0.8) -> DataFrame:
     """A separate TF-IDF index per page language (null language is 'und'), written by language and bucket."""
     pages = read_table(spark, tables_dir, "wiki_pages")
@@ -189,7 +223,7 @@ def minhash_near_duplicates(spark: SparkSession, tables_dir: str, threshold: flo
 def similar_articles(spark: SparkSession, tables_dir: str, source_id: str | None = None, k: int = 10) -> DataFrame:
     """Ten most similar articles to one article, by cosine of latest-revision TF-IDF vectors."""
     root = new_location(spark, "latest-index")
-    write_index(spark, _latest_docs(spark, tables_dir), root)
+    write_index(spark, latest_documents(spark, tables_dir), root)
     postings = store.read_postings(spark, root)
     if source_id is None:
         first = postings.agg(F.min("doc_id")).first()[0]
@@ -239,12 +273,12 @@ def kmeans_article_clusters(spark: SparkSession, tables_dir: str, k: int = 8, fe
     """Cluster the latest revision of each article by its unit-length TF-IDF vector (k-means)."""
     from inkwell.operators import topics
 
-    return topics.kmeans_clusters(_latest_docs(spark, tables_dir), k, features)
+    return topics.kmeans_clusters(latest_documents(spark, tables_dir), k, features)
 
 
 def lda_topics(spark: SparkSession, tables_dir: str, k: int = 10, features: int = 1 << 18) -> DataFrame:
     """Topic mixture of the latest revision of each article under an LDA model of k topics."""
     from inkwell.operators import topics
 
-    mixtures, _ = topics.lda_topics(_latest_docs(spark, tables_dir), k, features)
+    mixtures, _ = topics.lda_topics(latest_documents(spark, tables_dir), k, features)
     return mixtures

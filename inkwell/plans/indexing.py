@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from inkwell.operators import feed
 from inkwell.operators import index as ix
 from inkwell.plans.tables import read_table
 from inkwell.sources import index_store as store
@@ -25,6 +26,12 @@ def article_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return canonical_documents(read_table(spark, tables_dir, "articles"))
 
 
+def latest_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest revision of each article id, as one document per id."""
+    latest = feed.latest_revisions(read_table(spark, tables_dir, "articles"))
+    return latest.filter(F.col("text").isNotNull()).select(F.col("id").alias("doc_id"), "title", "text")
+
+
 def page_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical documents of the fetched pages (page_id, name, content by the candidate lists)."""
     return canonical_documents(read_table(spark, tables_dir, "wiki_pages"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.text import query_terms as distinct_terms
 from inkwell.operators import index as ix
-from inkwell.operators import links, phrase, spelling, title_quality
+from inkwell.operators import links, phrase, skipping, spelling, title_quality
 from inkwell.operators import search as sr
-from inkwell.plans.indexing import article_documents, build_article_index, page_documents, write_index
+from inkwell.plans.indexing import article_documents, build_article_index, latest_documents, page_documents, write_index
 from inkwell.plans.tables import read_table
 from inkwell.sources import index_store as store
 from inkwell.sources.corpus import split_indexable
@@ -117,3 +117,18 @@ def title_search_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     own = pages.select(F.col("page_id").cast("string").alias("doc_id"), F.col("name").alias("query"))
     found = title_quality.own_positions(index.postings, own)
     return found.select(F.col("doc_id").cast("bigint").alias("page_id"), "position", "matches")
+
+
+def search_skip_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the query log from blocks of postings, and report how many postings each request needed.
+
+    The ranked results (request_id, rank, doc_id, score) are written beside the blocks.
+    """
+    index, root = new_location(spark, "latest-index"), new_location(spark, "posting-blocks")
+    write_index(spark, latest_documents(spark, tables_dir), index)
+    blocks = skipping.posting_blocks(store.read_postings(spark, index).select("term", "doc_id", "tfidf"))
+    blocks.write.parquet(f"{root}/blocks")
+    requests = read_table(spark, tables_dir, "search_requests")
+    results, readings = skipping.search_blocks(spark.read.parquet(f"{root}/blocks"), requests)
+    results.write.parquet(f"{root}/results")
+    return skipping.reading_report(spark.read.parquet(f"{root}/results"), readings)

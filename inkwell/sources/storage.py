@@ -35,3 +35,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing path under the shared folder."""
     return f"{shared_dir(spark)}/inkwell/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total length of all files under ``path``, as its file system reports it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()

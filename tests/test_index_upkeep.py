@@ -13,6 +13,7 @@ from inkwell.plans.indexing import write_index
 from inkwell.sources import index_store as store
 from inkwell.sources import json_index, segments
 from inkwell.sources.corpus import canonical_documents
+from inkwell.sources.storage import stored_bytes
 
 # Made-up articles: an id that spans two batches, one without terms, one without an id.
 BATCHES = [
@@ -60,6 +61,28 @@ def test_segments_equal_a_rebuild_after_every_batch_and_merge(spark, tmp_path):
     assert not segments.add_batch(spark, root, docs, "2")  # still known after the merge
 
 
+def test_a_backlog_can_be_read_as_of_each_batch(spark, tmp_path):
+    root = str(tmp_path / "segments")
+    rows = [(*row, str(day)) for day, batch in enumerate([*BATCHES, [("6", "F", None)], BATCHES[0], BATCHES[1]]) for row in batch]
+    docs = spark.createDataFrame(rows, "doc_id string, title string, text string, batch string").filter("text IS NOT NULL")
+    assert segments.add_batches(spark, root, docs, ["0", "1"]) == ["0", "1"]
+    assert segments.add_batches(spark, root, docs, ["0", "1", "2", "3"]) == ["2", "3"]
+    assert segments.add_batches(spark, root, docs, ["4", "5"]) == ["4", "5"]
+    for merged in (False, True):
+        if merged:
+            assert segments.merge_alike(spark, root, fan=2, clean_up=True) == 1
+            assert segments.merge_alike(spark, root, fan=2) == 0
+        growth = {row.batch: row for row in segments.index_growth(spark, root, 1, 0.5).collect()}
+        assert list(growth) == ["0", "1", "2", "3", "4", "5"]
+        for day, row in growth.items():
+            seen = [r[:3] for r in rows if r[3] <= day and r[2] is not None]
+            own = [(r[0], r[2]) for r in rows if r[3] == day and r[0] and r[2] is not None]
+            check(segments.read_postings(spark, root, 1, 0.5, as_of=day), seen, 1, 0.5)
+            kept = brute.postings([(i, t) for i, _, t in seen if i], 1, 0.5)
+            assert (row.documents, row.total_docs, row.postings) == (len(own), sum(r[0] is not None for r in seen), len(kept))
+            assert row.pairs == len({(term, i) for i, text in own for term in brute.terms(text)})
+
+
 def test_an_unfinished_merge_changes_nothing(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "segments")
     for number, rows in enumerate(BATCHES[:2]):
@@ -69,7 +92,7 @@ def test_an_unfinished_merge_changes_nothing(spark, tmp_path, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(segments, "read_metadata", stop)
+        patch.setattr(segments, "_commit", stop)
         segments.merge_segments(spark, root, clean_up=True)
     check(segments.read_postings(spark, root, 1, 1.0), BATCHES[0] + BATCHES[1], 1, 1.0)
 
@@ -82,6 +105,13 @@ def index(spark, tmp_path):
     return store.open_index(spark, root)
 
 
+def test_stored_bytes(spark, tmp_path):
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "one.json").write_text("12345")
+    (tmp_path / "a" / "b" / "two").write_text("678")
+    assert stored_bytes(spark, str(tmp_path / "a")) == 8
+
+
 @pytest.mark.parametrize("with_stats", [True, False])
 def test_json_index_is_taken_over(spark, tmp_path, index, with_stats):
     source, root = str(tmp_path / "json"), str(tmp_path / "imported")
