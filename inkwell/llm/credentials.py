@@ -2,10 +2,14 @@
 
 Three patterns stand on their own: assignments to a name such as ``password``,
 access identifiers, and long hexadecimal strings.  Other strings are weak
-candidates: long mixed strings that could be a secret key, and endpoints or
-addresses that a key could open.  Weak candidates are reported only where
-complementary parts stand close together: a possible key needs an identifier
-or an endpoint in its scope, an endpoint needs a secret.
+candidates: long mixed strings that could be a secret key, endpoints or
+addresses that a key could open, and the user and password of an endpoint.
+Weak candidates are reported only where complementary parts stand close
+together: a possible key needs an identifier or an endpoint in its scope, an
+endpoint needs a secret.  Checksums and commit hashes complete nothing, nor does
+a part of the endpoint itself, but for its password.
+
+Masking takes out secrets.  Endpoints and addresses stay readable around them.
 
 Spans count code points from 0, with the end exclusive.  Null and empty texts
 have no spans.  Rows that repeat a doc_id with another text have their own
@@ -28,16 +32,22 @@ STRONG = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
+    "key": (
+        r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])(?=[A-Za-z+/]{0,39}[0-9])"
+        r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
     "endpoint": (r"(?:https?|jdbc|s3|ssh|ftp|postgres|mysql|mongodb|redis)[a-z:]*://[^\s\"'<>]+", 0, 8),
     "address": (r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?(?![0-9.])", 0, 7),
+    "login": (r"(?<=://)[^\s/@:\"'<>]*:[^\s/@\"'<>]+(?=@)", 0, 2),
 }
 #: Kinds that complete each other within a scope.
 COMPLEMENTS = {
     "key": ("access", "endpoint", "address"),
-    "endpoint": ("assign", "access", "hex", "key"),
-    "address": ("assign", "access", "hex", "key"),
+    "endpoint": ("assign", "access", "key", "login"),
+    "address": ("assign", "access", "key"),
+    "login": ("endpoint",),
 }
+#: Kinds that hold no secret themselves; masking leaves them.
+PLACES = ("endpoint", "address")
 #: Code points between two parts of one credential, at most.
 SCOPE = 200
 #: What stands in a text for a span that was taken out.
@@ -117,6 +127,9 @@ def _linked(parts: DataFrame) -> DataFrame:
     other = parts.select(
         *(F.col(name).alias(f"other_{name}") for name in parts.columns), cells(0).alias("other_cell")
     )
+    # A login completes the endpoint that it is part of; all other parts must stand beside each other.
+    apart = (F.col("other_end") <= F.col("start")) | (F.col("end") <= F.col("other_start"))
+    login = (F.col("kind") == "login") | (F.col("other_kind") == "login")
     close = (
         F.col("doc_id").eqNullSafe(F.col("other_doc_id"))
         & (F.col("text_key") == F.col("other_text_key"))
@@ -124,6 +137,7 @@ def _linked(parts: DataFrame) -> DataFrame:
         & F.array_contains("needs", F.col("other_kind"))
         & (F.col("other_start") <= F.col("end") + SCOPE)
         & (F.col("start") <= F.col("other_end") + SCOPE)
+        & (apart != login)
     )
     return weak.join(other, close, "left_semi").select(parts.columns).distinct()
 
@@ -147,25 +161,29 @@ def credential_spans(docs: DataFrame) -> DataFrame:
 
 
 def mask_credentials(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by ``MASK``; overlapping spans become one."""
+    """``docs`` with every secret in ``text`` replaced by ``MASK``; overlapping spans become one."""
     before = Window.partitionBy(*ROW).orderBy("start", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     cuts = (
         spans(scan(docs))
+        .filter(~F.col("kind").isin(*PLACES))
         .withColumn("opens", opens)
         .withColumn("run", F.sum("opens").over(before.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*ROW, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(*ROW)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-        .select(F.col("doc_id").alias("cut_id"), F.col("text_key").alias("cut_key"), "cuts")
     )
+    # The row is one column here, so that no name of it can clash with those of the cuts.
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"))
     kept = F.expr(
-        "transform(sequence(0, size(cuts)), i -> substring(text,"
+        "transform(sequence(0, size(cuts)), i -> substring(row.text,"
         " cast(if(i = 0, 0, cuts[i - 1].end) as int) + 1,"
-        " cast(if(i = size(cuts), length(text), cuts[i].start) - if(i = 0, 0, cuts[i - 1].end) as int)))"
+        " cast(if(i = size(cuts), length(row.text), cuts[i].start) - if(i = 0, 0, cuts[i - 1].end) as int)))"
+    )
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    masked = F.when(F.col("cuts").isNotNull(), F.array_join(kept, MASK)).otherwise(F.col("row.text"))
+    return rows.join(cuts, same, "left").select(
+        *(masked.alias(name) if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
     )
-    same = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.xxhash64("text") == F.col("cut_key"))
-    masked = F.when(F.col("cuts").isNotNull(), F.array_join(kept, MASK)).otherwise(F.col("text"))
-    return docs.join(cuts, same, "left").withColumn("text", masked).select(docs.columns)

@@ -10,9 +10,9 @@ each arc, the walk over the ring places whole arcs, and documents follow their
 arc.  So the part that must know all loads sees a table of fixed size, however
 many documents there are.
 
-Null texts count as empty.  Rows without a doc_id, and rows that repeat one,
-are spread by their text as well, so that they do not gather in one arc.  An
-empty table gives an empty result.
+Null texts count as empty.  Rows without a doc_id are spread by their text, so
+that they do not gather in one arc.  Rows that repeat a doc_id share its arc and
+shard.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
