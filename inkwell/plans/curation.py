@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from inkwell.functions.text import terms
 from inkwell.operators import duplicates as dup
-from inkwell.operators import feed
+from inkwell.operators import collocations, feed, revisions
 from inkwell.operators import index as ix
 from inkwell.operators import maintenance, sketches
 from inkwell.plans.indexing import DEFAULT_DESCRIPTION, article_documents, latest_documents, write_index
@@ -117,6 +117,18 @@ def article_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     return ix.top_terms(index_latest_revisions(spark, tables_dir), k)
 
 
+def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each revision of an article changed, how long it stood and which earlier text it restored."""
+    shared_dir(spark)
+    return revisions.revision_history(read_table(spark, tables_dir, "articles"))
+
+
+def term_collocations(spark: SparkSession, tables_dir: str, k: int = 1000) -> DataFrame:
+    """The ``k`` pairs of neighbouring terms in the latest revisions that belong together most."""
+    shared_dir(spark)
+    return collocations.collocations(latest_documents(spark, tables_dir), k)
+
+
 def index_segments(spark: SparkSession, tables_dir: str, days_per_segment: int = 31) -> DataFrame:
     """Add the daily loads in date order to an index kept in segments, and report its growth day by day.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.text import query_terms as distinct_terms
 from inkwell.operators import index as ix
-from inkwell.operators import links, phrase, skipping, spelling, title_quality
+from inkwell.operators import completion, links, phrase, skipping, snippets, spelling, title_quality
 from inkwell.operators import search as sr
 from inkwell.plans.indexing import article_documents, build_article_index, latest_documents, page_documents, write_index
 from inkwell.plans.tables import read_table
@@ -132,3 +132,16 @@ def search_skip_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     results, readings = skipping.search_blocks(spark.read.parquet(f"{root}/blocks"), requests)
     results.write.parquet(f"{root}/results")
     return skipping.reading_report(spark.read.parquet(f"{root}/results"), readings)
+
+
+def search_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every logged query with one entry per article and the passage that covers the query best."""
+    root, docs = new_location(spark, "latest-index"), latest_documents(spark, tables_dir)
+    write_index(spark, docs, root)
+    return snippets.search_snippets(docs, store.read_postings(spark, root), read_table(spark, tables_dir, "search_requests"))
+
+
+def complete_queries(spark: SparkSession, tables_dir: str, longest: int = 20, k: int = 10) -> DataFrame:
+    """The most frequent logged queries for each beginning that a user may type."""
+    shared_dir(spark)
+    return completion.complete_queries(read_table(spark, tables_dir, "search_requests"), longest, k)
