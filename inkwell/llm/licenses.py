@@ -51,6 +51,18 @@ TELLING = frozenset(
     "apache mit isc bsd zlib boost artistic eclipse mozilla lesser library affero cc commons attribution nc sa nd".split()
 )
 
+#: Parts that the BSD licenses have in common.
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CONDITIONS = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+
 #: SPDX identifiers and the wordings that announce each license.
 WORDINGS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -58,7 +70,9 @@ WORDINGS = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", BSD),
+    ("BSD-2-Clause", f"{BSD}: {BSD_CONDITIONS}"),
+    ("BSD-3-Clause", f"{BSD}: {BSD_CONDITIONS} {BSD_NAMES}"),
     ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
@@ -75,6 +89,8 @@ WORDINGS = [
     ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("CC0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 WORDINGS += [
@@ -99,6 +115,20 @@ WORDINGS += [
     ]
     if (license_id, verb) != ("MIT", "Released")
 ]
+# File headers of the GNU licenses.  Every version has wordings, so the one in the text always fits best.
+for _license, _name, _versions in [
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+]:
+    _terms, _by = f"you can redistribute it and/or modify it under the terms of the {_name}", "as published by the Free Software Foundation"
+    for _version in _versions:
+        _full = f"{_license}-{_version}" if "." in _version else f"{_license}-{_version}.0"
+        WORDINGS += [
+            (_full, f"{_terms} {_by}, either version {_version} of the License, or (at your option) any later version"),
+            (_full, f"{_terms} {_by}; version {_version} of the License"),
+            (_full, f"{_terms} version {_version} {_by}"),
+        ]
 for _kind in ("", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND"):
     WORDINGS += [(f"CC-BY{_kind}", f"Licensed under CC BY{_kind}"), (f"CC-BY{_kind}", f"Creative Commons Attribution{_kind}")]
     for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):

@@ -43,3 +43,34 @@ def test_tells_restricted_and_other_licenses_apart(spark):
     docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
     found = sorted((row.doc_id, row.license) for row in licenses.license_notices(docs).collect())
     assert found == [(n, name) for n, (_, name) in enumerate(cases) if name]
+
+
+CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+ 1. Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer.
+ 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation
+    and/or other materials provided with the distribution."""
+NAMES = """ 3. Neither the name of the Velorin Project nor the names of its contributors may be used
+    to endorse or promote products derived from this software without specific prior written permission."""
+PROGRAM = "This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU "
+FOUNDATION = " as published by\n * the Free Software Foundation"
+
+
+def test_each_text_gives_one_license(spark):
+    cases = [
+        (CONDITIONS, "BSD-2-Clause"),
+        (f"{CONDITIONS}\n{NAMES}", "BSD-3-Clause"),
+        (f"{PROGRAM}General Public License{FOUNDATION}, either version 3 of the License, or\n * (at your option) any later version.", "GPL-3.0"),
+        (f"{PROGRAM}General Public License{FOUNDATION}; either version 2 of the License, or (at your option) any later version.", "GPL-2.0"),
+        (f"{PROGRAM}General Public License version 2{FOUNDATION}.", "GPL-2.0"),
+        (f"{PROGRAM}General Public License{FOUNDATION}; version 2 of the License.", "GPL-2.0"),
+        (f"{PROGRAM}Lesser General Public License{FOUNDATION}; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1"),
+        (f"{PROGRAM}Affero General Public License{FOUNDATION}, either version 3 of the License, or (at your option) any later version.", "AGPL-3.0"),
+        (f"{PROGRAM}General Public License{FOUNDATION}.", "GPL"),
+        ("To the extent possible under law, Velorin Tamask has waived all copyright and related or neighboring rights to Lanterns.", "CC0-1.0"),
+    ]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = sorted((row.doc_id, row.license) for row in licenses.license_notices(docs).collect())
+    assert found == [(n, name) for n, (_, name) in enumerate(cases)]
