@@ -36,7 +36,8 @@ def term_count_vectors(docs: DataFrame, features: int = DEFAULT_FEATURES) -> Dat
 def kmeans_clusters(docs: DataFrame, k: int = 8, features: int = DEFAULT_FEATURES, seed: int = 7,
                     max_iter: int = 30) -> DataFrame:
     """``(doc_id, cluster)``: each document's nearest of ``k`` centroids of unit TF-IDF vectors."""
-    counts = term_count_vectors(docs, features).select("doc_id", "counts")
+    # Both models pass over the vectors many times, and tokenizing costs more than they do.
+    counts = term_count_vectors(docs, features).select("doc_id", "counts").checkpoint(eager=True)
     weights = DenseVector(IDF(inputCol="counts", outputCol="idf").fit(counts).idf.toArray() + 1.0)
     weighted = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="tfidf").transform(counts)
     unit = Normalizer(inputCol="tfidf", outputCol="features", p=2.0).transform(weighted).select("doc_id", "features")
@@ -45,9 +46,9 @@ def kmeans_clusters(docs: DataFrame, k: int = 8, features: int = DEFAULT_FEATURE
     return model.transform(unit).select("doc_id", F.col("cluster").cast("int"))
 
 
-def _feature_terms(counts: DataFrame, features: int) -> DataFrame:
+def _feature_terms(vectors: DataFrame, features: int) -> DataFrame:
     """``(feature, term)``: the most frequent of the terms that are hashed to each feature."""
-    each = counts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    each = vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     hashed = HashingTF(inputCol="terms", outputCol="v", numFeatures=int(features)).transform(
         each.withColumn("terms", F.array("term"))
     )
@@ -65,7 +66,8 @@ def lda_topics(docs: DataFrame, k: int = 10, features: int = DEFAULT_FEATURES, s
     ``(topic, terms, weights)`` with each topic's ``top_terms`` terms.  A feature
     that several terms share is named by the most frequent one.
     """
-    counts = term_count_vectors(docs, features)
+    vectors = term_count_vectors(docs, features)
+    counts = vectors.select("doc_id", "counts").checkpoint(eager=True)
     model = LDA(k=int(k), seed=int(seed), maxIter=int(max_iter), optimizer="online",
                 featuresCol="counts", topicDistributionCol="dist").fit(counts)
     mix = vector_to_array("dist")
@@ -74,7 +76,7 @@ def lda_topics(docs: DataFrame, k: int = 10, features: int = DEFAULT_FEATURES, s
     described = model.describeTopics(int(top_terms))
     exploded = described.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("p", "z"))
     topics = (
-        _feature_terms(counts, features)
+        _feature_terms(vectors, features)
         .join(F.broadcast(exploded), F.col("z.termIndices") == F.col("feature"))
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("p", "term", F.col("z.termWeights").alias("w")))).alias("s"))

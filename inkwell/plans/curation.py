@@ -285,6 +285,7 @@ def kmeans_article_clusters(spark: SparkSession, tables_dir: str, k: int = 8, fe
     """Cluster the latest revision of each article by its unit-length TF-IDF vector (k-means)."""
     from inkwell.operators import topics
 
+    shared_dir(spark)
     return topics.kmeans_clusters(latest_documents(spark, tables_dir), k, features)
 
 
@@ -292,5 +293,6 @@ def lda_topics(spark: SparkSession, tables_dir: str, k: int = 10, features: int
     """Topic mixture of the latest revision of each article under an LDA model of k topics."""
     from inkwell.operators import topics
 
+    shared_dir(spark)
     mixtures, _ = topics.lda_topics(latest_documents(spark, tables_dir), k, features)
     return mixtures
