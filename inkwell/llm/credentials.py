@@ -33,12 +33,14 @@ STRONG = {
 }
 WEAK = {
     "key": (
-        r"(?<![A-Za-z0-9+/_-])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])(?=[A-Za-z+/]{0,39}[0-9])"
-        r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-]))"
+        r"(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])(?=[A-Za-z+/]{0,39}[0-9])[A-Za-z0-9+/]{40}", 0, 40),
     "endpoint": (r"(?:https?|jdbc|s3|ssh|ftp|postgres|mysql|mongodb|redis)[a-z:]*://[^\s\"'<>]+", 0, 8),
     "address": (r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]{1,5})?(?![0-9.])", 0, 7),
     "login": (r"(?<=://)[^\s/@:\"'<>]*:[^\s/@\"'<>]+(?=@)", 0, 2),
 }
+#: What every text with a match of a kind contains.  Most texts lack it, and looking for it is much faster than the pattern.
+CONTAINED = {"access": "AKIA", "endpoint": "://", "login": "://"}
 #: Kinds that complete each other within a scope.
 COMPLEMENTS = {
     "key": ("access", "endpoint", "address"),
@@ -56,7 +58,7 @@ ROW = ["doc_id", "text_key"]
 ORDER = {kind: place for place, kind in enumerate([*STRONG, *WEAK])}
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
+def _matches(text: Column, kind: str, pattern: str, group: int) -> Column:
     """Lengths around each match: the text before it, the match, and its given group."""
     length = lambda texts: F.transform(texts, lambda x: F.length(x).cast("long"))
     found = F.arrays_zip(
@@ -64,14 +66,14 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
         length(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("hit"),
         length(F.regexp_extract_all(text, F.lit(pattern), F.lit(group))).alias("part"),
     )
-    return F.when(text.rlike(pattern), found)
+    return F.when(text.contains(CONTAINED.get(kind, "")) & text.rlike(pattern), found)
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text) without their texts, and what each pattern matched."""
     text = F.coalesce("text", F.lit(""))
     kinds = [
-        _matches(text, pattern, group).alias(kind)
+        _matches(text, kind, pattern, group).alias(kind)
         for kind, (pattern, group, _) in {**STRONG, **WEAK}.items()
     ]
     return batches.saved(docs.select("doc_id", _text_key(), *kinds), "scanned")
