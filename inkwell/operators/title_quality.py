@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import query_terms
+from inkwell.operators.scoring import own_places
 
 
 def own_positions(postings: DataFrame, titles: DataFrame, round_digits: int = 6) -> DataFrame:
@@ -14,23 +15,15 @@ def own_positions(postings: DataFrame, titles: DataFrame, round_digits: int = 6)
     ``position`` is one more than the number of documents with a greater rounded
     score, or null if the document itself does not match; ``matches`` counts all
     documents that match.  Queries with the same set of terms are searched once,
-    and their documents are counted by score, so none has to be ranked.
+    and their matches are counted in blocks of documents, so none becomes a row.
     """
     asked = titles.select("doc_id", F.array_sort(query_terms(F.col("query"))).alias("terms")).filter(F.size("terms") > 0)
-    asked = asked.withColumn("query_id", F.xxhash64("terms"))
-    words = asked.select("query_id", "terms").distinct().select("query_id", F.explode("terms").alias("term"))
-    scored = (
-        words.join(postings.select("term", "doc_id", F.col("tfidf").cast("decimal(28,18)").alias("tfidf")), "term")
-        .groupBy("query_id", "doc_id")
-        .agg(F.round(F.sum("tfidf").cast("double"), round_digits).alias("score"))
-        .checkpoint(eager=True)
-    )
-    counted = scored.groupBy("query_id", "score").agg(F.count(F.lit(1)).alias("n"))
-    better = Window.partitionBy("query_id").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    places = counted.select("query_id", "score", (1 + F.coalesce(F.sum("n").over(better), F.lit(0))).alias("position"))
-    matches = counted.groupBy("query_id").agg(F.sum("n").alias("matches"))
-    own = asked.join(scored, ["query_id", "doc_id"], "left").join(places, ["query_id", "score"], "left")
-    return own.join(matches, "query_id", "left").select("doc_id", "position", F.coalesce("matches", F.lit(0)).alias("matches"))
+    asked = asked.checkpoint(eager=True)
+    queries = asked.select("terms").distinct().withColumn("query_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    own = asked.join(queries, "terms").select("query_id", "doc_id")
+    places, matches = own_places(postings, queries, own.distinct(), round_digits)
+    found = own.join(places, ["query_id", "doc_id"], "left").join(matches, "query_id", "left")
+    return found.select("doc_id", "position", F.coalesce("matches", F.lit(0)).alias("matches"))
 
 
 def quality_summary(positions: DataFrame) -> DataFrame:
