@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import TOKEN_PATTERN, fold, query_terms
+from inkwell.operators.scoring import best_documents
 
 #: Runs of characters that white space separates.
 WORD = r"[^ \t\n\r]+"
@@ -66,22 +67,8 @@ def search_snippets(docs: DataFrame, postings: DataFrame, requests: DataFrame, d
         "request_id", F.array_sort(query_terms(F.col("query_text"))).alias("terms"),
         F.coalesce("top_k", F.lit(default_k)).alias("k"),
     ).filter((F.size("terms") > 0) & (F.col("k") > 0))
-    queries = asked.groupBy("terms").agg(F.min("request_id").alias("query_id"), F.max("k").alias("most")).checkpoint(eager=True)
-    most = queries.agg(F.max("most")).first()[0] or 0
-    weights = postings.select("term", "doc_id", F.col("tfidf").cast("decimal(28,18)").alias("tfidf"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    ranked = (
-        queries.select("query_id", "most", F.explode("terms").alias("term"))
-        .join(weights, "term")
-        .groupBy("query_id", "doc_id", "most")
-        # Decimals add up to the same sum in any order.
-        .agg(F.round(F.sum("tfidf").cast("double"), round_digits).alias("score"))
-        .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= most)
-        .filter(F.col("rank") <= F.col("most"))
-        .select("query_id", "doc_id", "score", "rank")
-        .checkpoint(eager=True)
-    )
+    queries = asked.groupBy("terms").agg(F.min("request_id").alias("query_id"), F.max("k").alias("k")).checkpoint(eager=True)
+    ranked = best_documents(postings, queries, round_digits).select("query_id", "doc_id", "score", "rank").checkpoint(eager=True)
     shown = docs.join(ranked.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "title", "text")
     shown = shown.checkpoint(eager=True)
     passages = best_passages(shown, ranked.join(queries, "query_id").select("query_id", "doc_id", "terms"))
