@@ -49,6 +49,11 @@ POSTINGS_COLUMNS = [f.name for f in POSTINGS_SCHEMA.fields]
 # Vocabularies up to this many kept terms are broadcast to the postings join.
 BROADCAST_VOCABULARY_ROWS = 2_000_000
 
+# Bytes of (compressed) input whose terms one task counts.
+SPLIT_BYTES = 16_000_000
+# Spark gives tables of unknown size, such as those made of local rows, a size beyond any real one.
+UNKNOWN_BYTES = 1 << 60
+
 
 def with_term_occurrences(df: DataFrame, terms_col: Column, keep: list[str], out: str = "runs") -> DataFrame:
     """Add ``out``: ``array<struct<term, occurrences>>``, each distinct term of a row with its count,
@@ -92,19 +97,24 @@ def present(df: DataFrame, column: str) -> DataFrame:
 
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has task slots.
+def spread(df: DataFrame, least: int | None = None, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Spread an input that arrives in fewer or larger splits than its terms need.
 
-    A corpus in one large file is read by one task; tokenizing is the costly
-    step, so such input is redistributed round-robin first.  Inputs that
+    Tokenizing and counting take time and memory with the size of a split, so
+    input is dealt out anew, round-robin, until there is a split for each task slot (or
+    ``least`` splits, if given) and for every ``split_bytes`` of its files.  Inputs that
     already have enough splits are returned unchanged (no shuffle), and so are
     results of a shuffle, whose partitions can only be counted by running it.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    shuffled = "Exchange" in df._jdf.queryExecution().executedPlan().toString()
-    if not shuffled and df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    plan = df._jdf.queryExecution()
+    shuffled = "Exchange" in plan.executedPlan().toString()
+    if shuffled:
+        return df.repartition(least) if least else df
+    stored = int(str(plan.optimizedPlan().stats().sizeInBytes()))
+    if stored >= UNKNOWN_BYTES:
+        stored = 0
+    splits = max(least or df.sparkSession.sparkContext.defaultParallelism, -(-stored // split_bytes))
+    return df.repartition(splits) if least or df.rdd.getNumPartitions() < splits else df
 
 
 def term_positions(df: DataFrame, id_col: str, text_col: str, stopwords: bool = True) -> DataFrame:

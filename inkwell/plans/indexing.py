@@ -52,13 +52,13 @@ def write_index(
     """Build and write an index of canonical documents.
 
     Rows with a null id are set aside in ``<root>/rejected`` and not indexed.
-    ``partitions`` (optional) spreads the corpus over that many partitions
+    ``partitions`` (optional) spreads the corpus over at least that many partitions
     before tokenizing, for inputs that arrive in few large files, and is kept in the stats.
     ``mode='error'`` refuses to write over an existing index.
     """
     if mode == "error" and store.read_stats(spark, root) is not None:
         raise FileExistsError(f"an index exists at {root}; pass mode='overwrite' to replace it")
-    docs = docs.repartition(int(partitions)) if partitions else ix.spread(docs)
+    docs = ix.spread(docs, int(partitions) if partitions else None)
     good, rejected = split_indexable(docs)
     build = ix.build_index(good, min_df, max_df_ratio)
     try:

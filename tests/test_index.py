@@ -121,3 +121,14 @@ def test_build_plan_has_no_python(spark):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     finally:
         build.release()
+
+
+def test_large_inputs_are_spread_by_their_size(spark, tmp_path):
+    folder = str(tmp_path / "docs")
+    spark.range(20_000).selectExpr("cast(id as string) as doc_id", "sha2(cast(id as string), 256) as text").coalesce(1).write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    assert ix.spread(docs).rdd.getNumPartitions() == 8
+    assert ix.spread(docs, split_bytes=50_000).rdd.getNumPartitions() > 20
+    # A wanted number of splits is the least number: they don't grow with the corpus.
+    assert ix.spread(docs, 3).rdd.getNumPartitions() == 3
+    assert ix.spread(docs, 3, split_bytes=50_000).rdd.getNumPartitions() > 20
