@@ -1,9 +1,10 @@
 """Phrase search: documents that hold the terms of a query next to each other, in order.
 
-A phrase starts where every one of its terms stands at the start plus its own
-offset.  Possible starts come from the rarest term of a phrase alone, so a
-frequent word in a query does not bring up every place it occurs at; the other
-terms are then looked up at the positions where they would have to stand.
+A frequent word stands at very many places, and so many phrases hold it that
+looking up single words would bring up far more places than there are matches.
+Every place is therefore looked up by the run of up to :data:`HEAD` terms that
+begins there.  For phrases of that length this is the answer, and the few places
+where a longer phrase can begin are compared with the whole of it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,28 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.text import terms
 
+#: Terms of a phrase that are looked up at once.
+HEAD = 4
+# Up to this many phrases are broadcast to the documents.
+BROADCAST_PHRASES = 1_000_000
+
+
+def phrase_starts(positions: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``(phrase_id, doc_id, start, length)``: where the first :data:`HEAD` terms of a phrase stand, or all of a shorter one."""
+    asked = phrases.select(
+        "phrase_id", F.size("terms").alias("length"), F.array_join(F.slice("terms", 1, HEAD), " ").alias("head")
+    )
+    if phrases.count() <= BROADCAST_PHRASES:
+        asked = F.broadcast(asked)
+    in_order = Window.partitionBy("doc_id").orderBy("pos")
+    following = positions.select("doc_id", "pos", *(F.lead("term", n).over(in_order).alias(f"t{n}") for n in range(HEAD)))
+    # A run that would pass the end of its document is null and matches nothing.
+    runs = [F.col("t0")]
+    for n in range(1, HEAD):
+        runs.append(F.concat(runs[-1], F.lit(" "), F.col(f"t{n}")))
+    heads = following.select("doc_id", F.col("pos").alias("start"), F.explode(F.array(*runs)).alias("head"))
+    return heads.join(asked, "head").select("phrase_id", "doc_id", "start", "length")
+
 
 def phrase_occurrences(positions: DataFrame, phrases: DataFrame) -> DataFrame:
     """``(phrase_id, doc_id, occurrences)`` of every document that holds a phrase.
@@ -20,29 +43,25 @@ def phrase_occurrences(positions: DataFrame, phrases: DataFrame) -> DataFrame:
     ``positions`` has one row ``(doc_id, pos, term)`` per term of a document,
     ``phrases`` the columns ``phrase_id`` and ``terms``.  Overlapping occurrences all count.
     """
-    words = phrases.select("phrase_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    frequency = positions.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    rarest = (
-        words.join(frequency, "term", "left")
-        .groupBy("phrase_id", "length")
-        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "term")).alias("rarest"))
-        .filter(F.col("rarest.n") > 0)
-        .select("phrase_id", "length", "rarest.offset", "rarest.term")
+    counted = (
+        phrase_starts(positions, phrases).groupBy("phrase_id", "doc_id", "length")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.collect_list(F.when(F.col("length") > HEAD, F.col("start"))).alias("starts"))
+        .checkpoint(eager=True)
     )
-    starts = (
-        rarest.join(positions, "term")
-        .select("phrase_id", "length", "doc_id", (F.col("pos") - F.col("offset")).alias("start"))
-        .filter(F.col("start") >= 0)
-    )
-    found = (
-        starts.join(words.drop("length"), "phrase_id")
-        .withColumn("pos", F.col("start") + F.col("offset"))
-        .join(positions, ["doc_id", "pos", "term"])
-        .groupBy("phrase_id", "doc_id", "start", "length")
-        .count()
-        .filter(F.col("count") == F.col("length"))
+    short = counted.filter(F.col("length") <= HEAD).select("phrase_id", "doc_id", "occurrences")
+    return short.unionByName(_long_occurrences(positions, phrases, counted.filter(F.col("length") > HEAD)))
+
+
+def _long_occurrences(positions: DataFrame, phrases: DataFrame, places: DataFrame) -> DataFrame:
+    """Occurrences of phrases among the ``starts`` of ``places`` (phrase_id, doc_id, length, starts)."""
+    texts = (
+        positions.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+        .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "term")))["term"].alias("text"))
     )
-    return found.groupBy("phrase_id", "doc_id").agg(F.count(F.lit(1)).alias("occurrences"))
+    whole = places.join(phrases.select("phrase_id", "terms"), "phrase_id").join(texts, "doc_id")
+    holding = F.filter("starts", lambda start: F.slice("text", start + 1, F.col("length")) == F.col("terms"))
+    found = whole.select("phrase_id", "doc_id", F.size(holding).cast("bigint").alias("occurrences"))
+    return found.filter(F.col("occurrences") > 0)
 
 
 def search_phrases(positions: DataFrame, postings: DataFrame, titles: DataFrame, requests: DataFrame,

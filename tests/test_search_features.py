@@ -50,6 +50,26 @@ def test_requests_without_results(search):
     assert [row[:3] for row in search((1, "velorin", 1), (2, "Velorin", 2))] == [(1, 1, 2), (2, 1, 2), (2, 2, 3)]
 
 
+def test_phrases_of_frequent_words_bring_up_only_their_matches(spark):
+    draw = random.Random(8)
+    words = ["velorin", "tamask", "orbit"]
+    texts = {doc: draw.choices(words, [6, 5, 1], k=300) for doc in range(20)}
+    asked = {n: draw.choices(words, [6, 5, 1], k=n % 7 + 1) for n in range(60)}
+    asked |= {60: texts[3][40:90], 61: texts[3][-6:], 62: texts[3][-6:] + ["orbit"]}
+    matches = {
+        (n, doc): sum(text[at:at + len(terms)] == terms for at in range(len(text)))
+        for n, terms in asked.items() for doc, text in texts.items()
+    }
+    positions = spark.createDataFrame(
+        [(doc, at, term) for doc, text in texts.items() for at, term in enumerate(text)], "doc_id long, pos int, term string"
+    )
+    phrases = spark.createDataFrame(list(asked.items()), "phrase_id long, terms array<string>")
+    found = phrase.phrase_occurrences(positions, phrases).collect()
+    assert sorted(map(tuple, found)) == sorted((*key, n) for key, n in matches.items() if n)
+    starts = phrase.phrase_starts(positions, phrases).filter("length <= 4").count()
+    assert starts == sum(n for (asking, _), n in matches.items() if len(asked[asking]) <= 4)
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
