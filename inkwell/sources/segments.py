@@ -23,11 +23,13 @@ import math
 import uuid
 from collections import defaultdict
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from inkwell.operators import index as ix
+from inkwell.sources import index_store
 from inkwell.sources.corpus import split_indexable
 
 MANIFEST = "name string, batch string, number long, documents long, pairs long, replaces array<string>"
@@ -117,6 +119,11 @@ def read_postings(spark: SparkSession, root: str, min_df: int = 1, max_df_ratio:
     With ``terms`` only their postings are read, from their buckets alone.  With
     ``as_of``, the name of a batch, the index is read as it was after that batch.
     """
+    return _derived(spark, root, min_df, max_df_ratio, terms, as_of).postings
+
+
+def _derived(spark: SparkSession, root: str, min_df: int, max_df_ratio: float, terms: list[str] | None = None,
+             as_of: str | None = None) -> ix.IndexBuild:
     entries = manifest(spark, root)
     added = {entry.batch: entry for entry in entries if entry.batch is not None}
     last = None if as_of is None else added[as_of].number
@@ -127,7 +134,26 @@ def read_postings(spark: SparkSession, root: str, min_df: int = 1, max_df_ratio:
     # An id may have rows in several batches.
     statistics = stored.groupBy("bucket", "term", "doc_id").agg(F.sum("tf").alias("tf"))
     vocabulary = ix.vocabulary(ix.document_frequency(statistics), total, min_df, max_df_ratio)
-    return ix.join_vocabulary(statistics, vocabulary, None)
+    return ix.IndexBuild(ix.join_vocabulary(statistics, vocabulary, None), vocabulary, statistics, total, min_df, max_df_ratio)
+
+
+def store_index(spark: SparkSession, root: str, target: str, min_df: int = 1, max_df_ratio: float = 0.8,
+                description: str = "") -> None:
+    """Write the index as it is now to ``target``, with weights, metadata and stats, in place of an older one there.
+
+    The stats name the batches it holds; if the index at ``target`` has them all, nothing is written.
+    """
+    batches = sorted(entry.batch for entry in manifest(spark, root) if entry.batch is not None)
+    current = index_store.read_stats(spark, target)
+    if current is not None and current["applied_batches"] == batches:
+        return
+    build = _derived(spark, root, min_df, max_df_ratio)
+    build.statistics.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        index_store.write_tables(spark, build, read_metadata(spark, root), target, "overwrite", None, description,
+                                 applied_batches=batches)
+    finally:
+        build.release()
 
 
 def index_growth(spark: SparkSession, root: str, min_df: int = 1, max_df_ratio: float = 0.8) -> DataFrame:
