@@ -59,17 +59,3 @@ def remove_documents(spark: SparkSession, root: str, doc_ids: DataFrame, batch_i
     metadata = store.read_metadata(spark, root, meta).join(ids, "doc_id", "left_anti")
     _write_generation(spark, root, meta, kept, metadata, applied + [batch_id])
     return True
-
-
-def create_index(spark: SparkSession, root: str, docs: DataFrame, batch_id: str, min_df: int = 1,
-                 max_df_ratio: float = 0.8, description: str = "") -> None:
-    """Write the first generation of an updatable index from canonical documents.
-
-    Unlike a plain build, an input without documents gives an empty index
-    (N = 0) that later batches extend.  The batch is recorded as applied.
-    """
-    good, _ = split_indexable(docs)
-    stats = ix.term_statistics(ix.spread(good)).checkpoint(eager=True)
-    build = ix.build_from_statistics(stats, min_df, max_df_ratio, require_documents=False)
-    store.write_tables(spark, build, good.select("doc_id", "title"), root, "overwrite", None, description,
-                       applied_batches=[batch_id], keep_statistics=True)
