@@ -6,12 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from inkwell.sources import storage
 
-#: Spark's setting to remove the shuffle files of a query as soon as it is done.
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+saved = storage.saved
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = 12_000_000) -> Iterator[pa.RecordBatch]:
@@ -28,20 +26,3 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = 12_000_00
             to = max(at + 1, int(np.searchsorted(ends, start + most, side="right")))
             yield batch.slice(at, to - at)
             at = to
-
-
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table under the shared checkpoint folder and read it back.
-
-    What follows restarts from those files when an executor is lost, so the
-    shuffle files behind them go at once.
-    """
-    spark = frame.sparkSession
-    path = storage.new_location(spark, name)
-    before = spark.conf.get(CLEAN_UP)
-    spark.conf.set(CLEAN_UP, "true")
-    try:
-        frame.write.parquet(path)
-    finally:
-        spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(frame.schema).parquet(path)
