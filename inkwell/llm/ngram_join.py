@@ -49,6 +49,8 @@ NEIGHBOURS = 32
 PAIRS_AT_ONCE = 8_192
 #: Pairs of ids up to which a list of texts or groups is sent to every task (16 bytes each).
 BROADCAST_ROWS = 250_000
+#: Bytes of text whose words a task holds at once; they take some twenty times as much memory.
+TEXT_BYTES = 1_000_000
 #: 64-bit words of the larger bitmap that pairs are compared by before their whole sets.
 WIDE = 64
 
@@ -95,33 +97,34 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, node (a hash of the whole set), n_shingles, lowest hashes and bitmap of each row."""
+def signed_texts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`signatures` for batches of (doc_id, text)."""
+    for batch in batches.pieces(rows, "text", TEXT_BYTES):
+        value, starts = shingle_sets(batch.column("text"))
+        sizes = np.diff(starts)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        total = np.concatenate([[0], np.cumsum(_mixed(value.view(np.uint64) * np.uint64(3)))]).astype(np.uint64)
+        node = _mixed(total[starts[1:]] - total[starts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+        low = np.arange(len(value)) - starts[owner] < LOWEST
+        bits = np.zeros((len(sizes), BITS), bool)
+        bits[owner, value & (BITS - 1)] = True
+        packed = np.packbits(bits, axis=1)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id"),
+                pa.array(node),
+                pa.array(sizes),
+                _lists(value[low], np.concatenate([[0], np.cumsum(np.minimum(sizes, LOWEST))])),
+                pa.array([x.tobytes() for x in packed], pa.binary()),
+            ],
+            names=["doc_id", "node", "n_shingles", "lowest", "bitmap"],
+        )
 
-    def sign(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.pieces(rows, "text"):
-            value, starts = shingle_sets(batch.column("text"))
-            sizes = np.diff(starts)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            total = np.concatenate([[0], np.cumsum(_mixed(value.view(np.uint64) * np.uint64(3)))]).astype(np.uint64)
-            node = _mixed(total[starts[1:]] - total[starts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-            low = np.arange(len(value)) - starts[owner] < LOWEST
-            bits = np.zeros((len(sizes), BITS), bool)
-            bits[owner, value & (BITS - 1)] = True
-            packed = np.packbits(bits, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(node),
-                    pa.array(sizes),
-                    _lists(value[low], np.concatenate([[0], np.cumsum(np.minimum(sizes, LOWEST))])),
-                    pa.array([x.tobytes() for x in packed], pa.binary()),
-                ],
-                names=["doc_id", "node", "n_shingles", "lowest", "bitmap"],
-            )
 
+def signatures(docs: DataFrame) -> DataFrame:
+    """doc_id, node (a hash of the whole set), n_shingles, lowest hashes and bitmap of each row."""
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, node long, n_shingles long, lowest array<long>, bitmap binary"
+        signed_texts, "doc_id long, node long, n_shingles long, lowest array<long>, bitmap binary"
     )
 
 
@@ -274,7 +277,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
         wanted = F.broadcast(wanted)
 
     def sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.pieces(rows, "text"):
+        for batch in batches.pieces(rows, "text", TEXT_BYTES):
             value, starts = shingle_sets(batch.column("text"))
             size, words = np.diff(starts), _wide_bitmaps(value, starts)
             columns = [

@@ -1,6 +1,9 @@
 """Near-duplicate components against a comparison of all pairs."""
 
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from inkwell.llm import ngram_join
 
@@ -56,3 +59,13 @@ def test_long_texts_on_both_sides_of_the_limit(table):
     docs = table([(1, text(142)), (2, text(3_000)), (3, text(5_857))], "doc_id long, text string")
     rows = sorted(ngram_join.near_duplicates(docs).collect())
     assert [tuple(row) for row in rows] == [(1, 20_000, 1), (2, 20_000, 2), (3, 20_000, 2)]
+
+
+def test_memory_does_not_follow_the_size_of_a_batch():
+    text = " ".join(str(n) for n in range(400))
+    rows = pa.RecordBatch.from_pydict({"doc_id": list(range(8_000)), "text": [f"{n} {text}" for n in range(8_000)]})
+    tracemalloc.start()
+    signed = sum(batch.num_rows for batch in ngram_join.signed_texts(iter([rows])))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert signed == 8_000 and most < 4 * rows.nbytes
