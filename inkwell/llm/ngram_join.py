@@ -38,11 +38,13 @@ from pyspark.sql import functions as F
 from inkwell.llm import batches
 from inkwell.llm.components import components
 
-WORDS, LOWEST, BITS, FANOUT = 5, 24, 1024, 8
+WORDS, LOWEST, BITS, FANOUT = 5, 24, 4096, 8
 #: Similarity as a fraction of whole numbers: 100 * intersection >= PERCENT * union.
 PERCENT = 75
 #: Nodes of one hash that a single tree holds, and rows that one task gets.
 TREE_ROWS, BLOCK_ROWS = 2_048, 20_000
+#: Blocks that share the trees of one group of similar nodes.
+SPREAD = 4
 #: Rows before a row, in order of size, among which its likeliest partner is sought.
 NEIGHBOURS = 32
 #: Pairs of tree nodes that are looked at together; bounds the memory of a traversal.
@@ -51,8 +53,6 @@ PAIRS_AT_ONCE = 8_192
 BROADCAST_ROWS = 250_000
 #: Bytes of text whose words a task holds at once; they take some twenty times as much memory.
 TEXT_BYTES = 1_000_000
-#: 64-bit words of the larger bitmap that pairs are compared by before their whole sets.
-WIDE = 64
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -128,14 +128,6 @@ def signatures(docs: DataFrame) -> DataFrame:
     )
 
 
-def _wide_bitmaps(value: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A bitmap of ``WIDE`` words for each set."""
-    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    words = np.zeros((len(starts) - 1, WIDE), np.uint64)
-    np.bitwise_or.at(words, (owner, (value >> 6) & (WIDE - 1)), np.uint64(1) << (value & 63).astype(np.uint64))
-    return words
-
-
 class SignatureTree:
     """Trees over rows sorted by (tree, size), one for each value of ``tree``."""
 
@@ -228,12 +220,15 @@ def _candidates(shared: DataFrame, neighbours: bool) -> DataFrame:
     return shared.groupBy("block").applyInPandas(search, "a long, b long").filter("a <> b").distinct()
 
 
-def _trees(nodes: DataFrame) -> DataFrame:
+def _trees(sets: DataFrame) -> DataFrame:
     """Rows (tree, block, node, n_shingles, bitmap) of nodes that share a low hash.
 
-    A hash that many nodes share gets one tree for each pair of its parts.
+    A hash that many nodes share gets one tree for each pair of its parts.  Similar
+    nodes share most of their low hashes, so of trees with the same nodes one is
+    kept, and trees with the same least node lie in ``SPREAD`` blocks, each of which
+    passes on a pair once.
     """
-    keys = nodes.select("node", F.explode("lowest").alias("key"))
+    keys = sets.select("node", "lowest").dropDuplicates(["node"]).select("node", F.explode("lowest").alias("key"))
     often = keys.groupBy("key").count().filter("count > 1")
     parts = F.ceil(F.col("count") / TREE_ROWS).cast("int")
     part = F.pmod(F.hash("node"), F.col("parts"))
@@ -243,12 +238,20 @@ def _trees(nodes: DataFrame) -> DataFrame:
         .withColumn("parts", parts)
         .withColumn("part", part)
         .withColumn("other", other)
-        .withColumn("tree", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")))
-        .select("tree", "node")
+        .withColumn("both", F.xxhash64(F.least("part", "other"), F.greatest("part", "other")))
+        .select(F.xxhash64("key", "both").alias("tree"), "both", "node")
     )
     keys = batches.saved(keys, "shared-hashes")
+    members = [F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("members"), F.count("*").alias("n")]
+    kept = (
+        keys.groupBy("tree", "both").agg(*members).filter("n > 1")
+        .groupBy("both", "least", "members", "n").agg(F.min("tree").alias("tree"))
+    )
+    kept = kept.select("tree", F.hash("both", "least", F.pmod("tree", F.lit(SPREAD))).alias("block"))
+    keys = batches.saved(keys.drop("both").join(kept, "tree"), "tree-nodes")
     blocks = max(1, keys.count() // BLOCK_ROWS)
-    return keys.join(nodes.drop("lowest"), "node").withColumn("block", F.pmod(F.hash("tree"), F.lit(blocks)))
+    bitmaps = sets.select("node", "n_shingles", "bitmap").dropDuplicates(["node"])
+    return keys.join(bitmaps, "node").withColumn("block", F.pmod("block", F.lit(blocks)))
 
 
 def _enough(common: Column) -> Column:
@@ -265,11 +268,7 @@ def _beside(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose whole sets are similar; the sets come from the texts once more.
-
-    Larger bitmaps first drop pairs whose overlap is too small, so that whole
-    sets travel only for pairs that are similar or nearly so.
-    """
+    """The pairs whose whole sets are similar; the sets come from the texts once more."""
     pairs = batches.saved(pairs, "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = batches.saved(nodes.join(wanted, "node").select("doc_id", F.col("node").alias("wanted")), "wanted")
@@ -279,27 +278,12 @@ def _similar(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     def sets(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.pieces(rows, "text", TEXT_BYTES):
             value, starts = shingle_sets(batch.column("text"))
-            size, words = np.diff(starts), _wide_bitmaps(value, starts)
-            columns = [
-                batch.column("wanted"),
-                pa.array(size),
-                pa.array(size - np.bitwise_count(words).sum(1, dtype=np.int64)),
-                _lists(words.view(np.int64).ravel(), np.arange(len(size) + 1) * WIDE),
-                _lists(value, starts),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "beyond", "bits", "hashes"])
+            columns = [batch.column("wanted"), pa.array(np.diff(starts)), _lists(value, starts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "hashes"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("wanted", "text")
-    held = batches.saved(
-        texts.mapInArrow(sets, "node long, size long, beyond long, bits array<long>, hashes array<long>"), "sets"
-    )
-    bitmaps = held.drop("hashes")
-    shared = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseAND(y)))
-    most = F.aggregate(shared, F.lit(0), lambda total, n: total + n) + F.least("beyond_a", "beyond_b")
-    close = batches.saved(_beside(pairs, bitmaps, bitmaps).filter(_enough(most)).select("a", "b"), "close-pairs")
-
-    whole = held.select("node", "size", "hashes")
-    both = _beside(close, whole, whole)
+    whole = texts.mapInArrow(sets, "node long, size long, hashes array<long>")
+    both = _beside(pairs, whole, whole)
     return both.filter(_enough(F.size(F.array_intersect("hashes_a", "hashes_b")))).select("a", "b").distinct()
 
 
@@ -310,9 +294,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     signed = batches.saved(signatures(docs), "signatures")
     full = signed.filter("n_shingles > 0 and doc_id is not null")
-    first = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    nodes = batches.saved(full.join(first, ["node", "doc_id"]).dropDuplicates(["node"]), "nodes")
-    trees = batches.saved(_trees(nodes), "trees")
+    nodes = batches.saved(full.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "nodes")
+    trees = batches.saved(_trees(full), "trees")
 
     grouped, links = trees.withColumn("grouped", F.col("node")), None
     for neighbours in (True, True, False):

@@ -69,3 +69,13 @@ def test_memory_does_not_follow_the_size_of_a_batch():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert signed == 8_000 and most < 4 * rows.nbytes
+
+
+def test_similar_texts_meet_in_few_trees(spark):
+    words = [f"w{n}" for n in range(200)]
+    rows = [(n, " ".join([*words[:190], f"own{n}", *words[190:]])) for n in range(3)]
+    trees = ngram_join._trees(ngram_join.signatures(spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    held = {}
+    for row in trees:
+        held.setdefault(row["tree"], set()).add(row["node"])
+    assert held and len({frozenset(nodes) for nodes in held.values()}) == len(held)
