@@ -19,9 +19,7 @@ reported once.  A passage that several items share counts for each of them.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.llm import batches
@@ -59,20 +57,24 @@ def _shingled(rows: DataFrame) -> DataFrame:
 def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Weighted and plain SimHash of each group of rows (keys, shingle, weight), its weight and its size.
 
-    One sum counts the votes for two bits, 32 places apart, so 32 sums do for all 64.
+    The votes for a bit are counted over the group's list of shingles, which is as
+    long as an item.  A column of its own for each bit would make plans that take
+    hundreds of megabytes to compile.
     """
-    pair = lambda bit: F.shiftrightunsigned("shingle", bit).bitwiseAND(F.lit(0x100000001))
-    lanes = [F.sum(pair(bit) * F.col("weight")).alias(f"total{bit}") for bit in range(32)]
-    lanes += [F.sum(pair(bit)).alias(f"n{bit}") for bit in range(32)]
-    summed = rows.groupBy(*keys).agg(F.sum("weight").alias("total"), F.count("*").alias("n"), *lanes)
-
-    def votes(of: str, bit: int) -> Column:
-        lane = F.col(f"{of}{bit % 32}")
-        count = F.shiftrightunsigned(lane, 32) if bit >= 32 else lane.bitwiseAND(F.lit(0xFFFFFFFF))
-        return F.when(2 * count > F.col(of), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))
-
-    bits = lambda of: reduce(lambda a, b: a.bitwiseOR(b), [votes(of, bit) for bit in range(64)])
-    return summed.select(*keys, "total", "n", bits("total").alias("fingerprint"), bits("n").alias("plain_fingerprint"))
+    votes = "aggregate(held, 0L, (sum, one) -> sum + (shiftrightunsigned(one.shingle, bit) & 1L) * {weight})"
+    bits = (
+        "aggregate(sequence(0, 63), 0L, (bits, bit) -> "
+        f"bits | if(2 * {votes} > {{most}}, shiftleft(1L, bit), 0L))"
+    )
+    return (
+        rows.groupBy(*keys)
+        .agg(F.sum("weight").alias("total"), F.count("*").alias("n"), F.collect_list(F.struct("shingle", "weight")).alias("held"))
+        .select(
+            *keys, "total", "n",
+            F.expr(bits.format(weight="one.weight", most="total")).alias("fingerprint"),
+            F.expr(bits.format(weight="1L", most="n")).alias("plain_fingerprint"),
+        )
+    )
 
 
 def leaked_items(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -53,3 +53,21 @@ def test_finds_near_copies_of_items_that_repeat_or_share_a_passage(spark):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
     assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 0), (0, 1), (0, 2)] + [(n, n) for n in range(10, 30)]
+
+
+def test_fingerprints_follow_the_majority_of_shingles(spark):
+    draw = random.Random(5)
+    held = [(draw.getrandbits(64) - 2**63, draw.randrange(1, 17)) for _ in range(20)]
+    rows = spark.createDataFrame([(1, *one) for one in held], "item_id long, shingle long, weight long")
+    found = decontaminate._fingerprints(rows, ["item_id"])
+
+    def majority(weigh):
+        most = sum(weigh(w) for _, w in held)
+        bits = sum(1 << b for b in range(64) if 2 * sum(weigh(w) for s, w in held if s >> b & 1) > most)
+        return bits - 2**64 if bits >= 2**63 else bits
+
+    row = found.first()
+    assert (row["total"], row["n"]) == (sum(w for _, w in held), 20)
+    assert (row["fingerprint"], row["plain_fingerprint"]) == (majority(lambda w: w), majority(lambda w: 1))
+    # A column for each bit takes too much memory to compile.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sum(") < 8
