@@ -106,11 +106,14 @@ def doc_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 def max_docs_documents(docs: DataFrame, max_docs: int) -> DataFrame:
     """The first ``max_docs`` documents by doc_id, title, text (nulls first); all when <= 0.
 
-    A global sort with limit: Spark keeps only the best rows per task before
-    merging them (TakeOrderedAndProject).
+    A global sort with limit merges the first rows of every task in one task.  The ids
+    alone are therefore sorted first, and only rows up to the last id found take part.
     """
     if max_docs <= 0:
         return docs
+    ids = docs.select("doc_id").orderBy(F.asc_nulls_first("doc_id")).limit(int(max_docs))
+    last = ids.agg(F.max("doc_id")).first()[0]
+    docs = docs.filter(F.col("doc_id").isNull() | (F.col("doc_id") <= F.lit(last)))
     return docs.orderBy(F.asc_nulls_first("doc_id"), F.asc_nulls_first("title"),
                         F.asc_nulls_first("text")).limit(int(max_docs))
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkwell.operators import index as ix
+from inkwell.plans import indexing
 from inkwell.plans.indexing import write_index
 from inkwell.sources import index_store as store
 from inkwell.sources.corpus import canonical_documents
@@ -132,3 +133,13 @@ def test_large_inputs_are_spread_by_their_size(spark, tmp_path):
     # A wanted number of splits is the least number: they don't grow with the corpus.
     assert ix.spread(docs, 3).rdd.getNumPartitions() == 3
     assert ix.spread(docs, 3, split_bytes=50_000).rdd.getNumPartitions() > 20
+
+
+def test_first_documents_are_sorted_without_all_texts(spark):
+    rows = [(None, "t", "none"), *((f"{n:03}", "t", f"text {n}") for n in range(200)), ("004", "s", "again")]
+    docs = spark.createDataFrame(rows, "doc_id string, title string, text string").repartition(8)
+    first = indexing.max_docs_documents(docs, 6)
+    assert [(r["doc_id"], r["title"]) for r in first.collect()] == [
+        (None, "t"), ("000", "t"), ("001", "t"), ("002", "t"), ("003", "t"), ("004", "s")]
+    # Only rows up to the last id wanted take part in the sort of whole documents.
+    assert "<= 004" in first._jdf.queryExecution().optimizedPlan().toString()
